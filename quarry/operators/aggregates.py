@@ -45,7 +45,10 @@ def mean_half_up(value, digits: int = 2) -> Column:
     s = F.sum(v)
     n = F.count(v).cast("decimal(38,0)")
     scale = 10**digits
-    q = F.floor((F.abs(s) * F.lit(2 * scale) + n) / (n * F.lit(2)))
+    num = F.abs(s) * F.lit(2 * scale) + n
+    den = n * F.lit(2)
+    q0 = F.floor(num / den)
+    q = F.when(q0 * den > num, q0 - F.lit(1)).otherwise(q0)
     return F.when(n > 0, (F.signum(s) * q / F.lit(scale)).cast("double"))
 
 
@@ -127,13 +130,17 @@ def running_sum(value: Column, by: Sequence[str], order_by: str) -> Column:
     return F.sum(value).over(w)
 
 
-def pivot_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequence, measure: Column, names: Sequence[str]) -> DataFrame:
-    """Cross-tabulate ``measure`` by ``rows`` and the listed values of ``column``.
+def pivot_table(df: DataFrame, rows: Sequence[str], column: Column, values: Sequence, value: Column,
+                measure, names: Sequence[str]) -> DataFrame:
+    """Cross-tabulate ``measure`` of ``value`` by ``rows`` and listed values of ``column``.
 
-    The values are given, so Spark does not run a separate job to discover them.
+    Each listed value becomes one conditional aggregate in a single grouped pass, so no job
+    runs to discover the values and the pivot shares its scan and shuffle with other
+    measures of the same groups.
     """
-    out = df.groupBy(*rows).pivot(column, list(values)).agg(measure)
-    return out.withColumnsRenamed({str(v): n for v, n in zip(values, names)})
+    return df.groupBy(*rows).agg(*[
+        measure(F.when(column == F.lit(v), value)).alias(n) for v, n in zip(values, names)
+    ])
 
 
 def slice_rows(df: DataFrame, selections: Mapping[str, Sequence] | None = None, ranges: Mapping[str, tuple] | None = None) -> DataFrame:
