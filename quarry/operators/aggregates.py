@@ -94,7 +94,7 @@ def modes(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     slot_present = F.coalesce(*[F.when(F.col("k") == i, F.col(c).isNotNull()) for i, c in enumerate(cols)])
     counted = counted.where(slot_present)
     best = counted.groupBy(*by, "k").agg(
-        F.min(F.struct((-F.col("__n")).alias("n"), *[F.col(c) for c in cols])).alias("__best")
+        F.min(F.struct((-F.col("__n")).alias("__neg_count"), *[F.col(c) for c in cols])).alias("__best")
     )
     return best.groupBy(*by).agg(*[
         F.max(F.when(F.col("k") == i, F.col(f"__best.{c}"))).alias(c) for i, c in enumerate(cols)
