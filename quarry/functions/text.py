@@ -87,7 +87,7 @@ def parse_release(c) -> tuple[Column, Column]:
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_name)
     date = F.when(
         month_name != F.lit(""),
-        F.try_to_date(F.concat_ws("-", year, month_no.cast("string"), day), F.lit("y-M-d")),
+        F.try_to_date(F.concat_ws("-", year, month_no.cast("string"), day), "y-M-d"),
     )
     country = F.regexp_extract(c, r"\(([^()]*)\)[^()]*$", 1)
     has_parens = c.rlike(r"\([^()]*\)[^()]*$")
