@@ -22,6 +22,7 @@ from quarry.operators.profiling import compare_schemas
 from quarry.operators.stats import approx_quantiles
 from quarry.session import job_dir
 from quarry.sources import read_table, write_snapshot
+from quarry.sources.sinks import latest_version
 from quarry.sources.tables import table_path
 
 # The twelve merged ride columns, and the second-quarter headers that map to them in order.
@@ -412,3 +413,46 @@ def duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
                             [0.25, 0.5, 0.75, 0.9, 0.99], ["p25", "p50", "p75", "p90", "p99"], "rides")
 
 
+
+
+# ---------------------------------------------------------------- file-at-a-time loading
+
+LAYOUT_HEADERS = {"bike_trips": RIDE_COLUMNS, "bike_trips_q2": Q2_HEADERS}
+
+
+def quarter_append(spark: SparkSession, base_dir: str, order: Sequence[str] = SOURCES) -> DataFrame:
+    """Load delivered ride files one at a time into a stored ride table, each exactly once.
+
+    A file's rows are written to a fresh folder, then a manifest entry naming that folder is
+    committed; the manifest entry is the commit point. A file with an entry is never loaded
+    again, a stop before the entry leaves an orphan folder that no reader sees, and the
+    stored table is the union of the folders the manifest names.
+    """
+    home = job_dir(spark, "trips_quarter_append", base_dir)
+    for source in order:
+        manifest = f"{home}/manifest/{source}"
+        if latest_version(spark, manifest) is not None:
+            continue
+        rows = to_ride_layout(read_table(spark, base_dir, source), LAYOUT_HEADERS[source])
+        check_layouts([rows])
+        path = write_snapshot(rows, f"{home}/rides/{source}")
+        entry = spark.createDataFrame([(source, path)], "source string, path string")
+        write_snapshot(entry.coalesce(1), manifest)
+    return loaded_rides(spark, base_dir)
+
+
+def loaded_rides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored ride table of ``quarter_append``: every committed file's rows."""
+    home = job_dir(spark, "trips_quarter_append", base_dir)
+    frames = []
+    for source in LAYOUT_HEADERS:
+        manifest = latest_version(spark, f"{home}/manifest/{source}")
+        if manifest is not None:
+            path = spark.read.parquet(manifest).first()["path"]
+            frames.append(spark.read.parquet(path))
+    if not frames:
+        return spark.createDataFrame([], ", ".join(f"{c} {MERGED_TYPES[c]}" for c in RIDE_COLUMNS))
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out.select(*RIDE_COLUMNS)
