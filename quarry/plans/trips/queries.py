@@ -456,3 +456,62 @@ def loaded_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out.select(*RIDE_COLUMNS)
+
+
+# ---------------------------------------------------------------- member model
+
+MODEL_NUMERIC = ("log_duration", "age", "round_trip")
+MODEL_CATEGORICAL = ("day_of_week", "time_of_day", "time_of_week", "gender", "month", "from_station")
+TEST_START = "2019-10-01 00:00:00"
+
+
+def member_model(spark: SparkSession, base_dir: str, test_start: str = TEST_START) -> DataFrame:
+    """Learn to tell member from casual rides on rides before ``test_start`` and score the rest.
+
+    Logistic regression on ride length, age, round trip, weekday, day part, week part,
+    gender, month and start station. Casual riders are the minority, so training rows are
+    weighted by inverse class frequency, which targets balanced accuracy. The fitted pipeline
+    and the test-row balanced accuracy are kept under the job folder.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    from quarry.operators.learning import balanced_accuracy, feature_stages, fit_and_keep, keep_metrics
+
+    home = job_dir(spark, "trips_member_model", base_dir, test_start)
+    df = featured(spark, base_dir).withColumns({
+        "log_duration": F.log1p(F.greatest(F.col("trip_duration"), F.lit(0)).cast("double")),
+        "from_station": F.col("from_station_id").cast("string"),
+    })
+    cutoff = F.lit(test_start).cast("timestamp_ntz")
+    train = df.where(F.col("start_time") < cutoff).withColumn(
+        "label", (F.col("usertype") == F.lit("Member")).cast("double")
+    )
+    test = df.where(F.col("start_time") >= cutoff)
+    counts = train.groupBy("label").count().collect()
+    total = sum(r["count"] for r in counts)
+    weights = {r["label"]: total / (2.0 * r["count"]) for r in counts}
+    weight = F.when(F.col("label") == 1.0, F.lit(weights.get(1.0, 1.0))).otherwise(F.lit(weights.get(0.0, 1.0)))
+    stages = feature_stages(MODEL_NUMERIC, MODEL_CATEGORICAL) + [
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001)
+    ]
+    model = fit_and_keep(train.withColumn("weight", weight), stages, f"{home}/model")
+    scored = model.transform(test).select(
+        "trip_id", "usertype",
+        F.when(F.col("prediction") == 1.0, F.lit("Member")).otherwise(F.lit("Casual")).alias("predicted_usertype"),
+        vector_to_array("probability")[1].alias("member_probability"),
+    )
+    keep_metrics(
+        scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                   balanced_accuracy(F.col("usertype"), F.col("predicted_usertype"), "Member", "Casual")
+                   .alias("balanced_accuracy")),
+        f"{home}/metrics",
+    )
+    return scored
+
+
+def member_model_quality(spark: SparkSession, base_dir: str, test_start: str = TEST_START) -> DataFrame:
+    """Test-row balanced accuracy of the latest member model."""
+    from quarry.sources import read_snapshot
+
+    return read_snapshot(spark, f"{job_dir(spark, 'trips_member_model', base_dir, test_start)}/metrics")
