@@ -73,32 +73,54 @@ def compare_to_overall(
     return grouped.withColumns({n: totals.select(n).scalar() for n in overall})
 
 
-def modes(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Most frequent value of each column per group, ties to the lowest value.
-
-    One pass: each row is unpivoted to one (column, value) row per column, counted per group
-    with partial aggregation, and the winner per (group, column) is the smallest
-    (-count, value) pair. Returns columns ``by + cols``, a value's type kept.
+def summary_with_modes(
+    df: DataFrame,
+    by: Sequence[str],
+    measures: Mapping[str, tuple] | None = None,
+    mode_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Per-group measures and the most frequent value of each ``mode_cols`` column, in one scan.
+
+    ``measures`` maps an output name to ``(aggregate function, column)``, e.g.
+    ``{"mean_len": (F.avg, "trip_duration"), "rides": (F.count, None)}`` (``None`` counts rows).
+    Each input row is emitted once as itself and once per mode column as a
+    (column, value) pair; one grouped aggregation with partial aggregation before the shuffle
+    counts the pairs and computes the measures, and a second aggregation over that small
+    result picks each mode: the highest count, ties to the lowest value, NULLs ignored.
+    Returns ``by``, the measures, then the mode columns under their own names.
     """
-    if not cols:
-        return df.select(*by).distinct()
+    measures = dict(measures or {})
     types = dict(df.dtypes)
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("k"), *[
-            (F.col(c) if j == i else F.lit(None).cast(types[c])).alias(c) for j, c in enumerate(cols)
-        ])
-        for i, c in enumerate(cols)
-    ])
-    long = df.select(*by, F.inline(pairs))
-    counted = long.groupBy(*by, "k", *cols).agg(F.count(F.lit(1)).alias("__n"))
-    slot_present = F.coalesce(*[F.when(F.col("k") == i, F.col(c).isNotNull()) for i, c in enumerate(cols)])
-    counted = counted.where(slot_present)
-    best = counted.groupBy(*by, "k").agg(
-        F.min(F.struct((-F.col("__n")).alias("__neg_count"), *[F.col(c) for c in cols])).alias("__best")
-    )
-    return best.groupBy(*by).agg(*[
-        F.max(F.when(F.col("k") == i, F.col(f"__best.{c}"))).alias(c) for i, c in enumerate(cols)
-    ])
+    inputs = sorted({c for _, c in measures.values() if c is not None})
+    slot = {c: f"__slot{i}" for i, c in enumerate(mode_cols)}
+
+    def entry(k: int, mode_col: str | None) -> Column:
+        fields = [F.lit(k).alias("__k")]
+        fields += [(F.col(c) if c == mode_col else F.lit(None).cast(types[c])).alias(slot[c]) for c in mode_cols]
+        fields += [(F.col(c) if k == 0 else F.lit(None).cast(types[c])).alias(f"__in_{c}") for c in inputs]
+        return F.struct(*fields)
+
+    entries = [entry(0, None)] if measures else []
+    entries += [entry(i + 1, c) for i, c in enumerate(mode_cols)]
+    long = df.select(*by, F.inline(F.array(*entries)))
+    base = F.col("__k") == F.lit(0)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for name, (fn, c) in measures.items():
+        aggs.append((F.count_if(base) if c is None else fn(F.col(f"__in_{c}"))).alias(f"__m_{name}"))
+    counted = long.groupBy(*by, "__k", *slot.values()).agg(*aggs)
+    final = []
+    for name in measures:
+        final.append(F.max(F.when(base, F.col(f"__m_{name}"))).alias(name))
+    for i, c in enumerate(mode_cols):
+        pick = (F.col("__k") == F.lit(i + 1)) & F.col(slot[c]).isNotNull()
+        best = F.min(F.when(pick, F.struct((-F.col("__n")).alias("__neg_count"), F.col(slot[c]).alias("v"))))
+        final.append(best["v"].alias(c))
+    return counted.groupBy(*by).agg(*final)
+
+
+def modes(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Most frequent value of each column per group, ties to the lowest value; NULLs ignored."""
+    return summary_with_modes(df, by, None, cols)
 
 
 def shares_within(counts: DataFrame, outer: Sequence[str], count_col: str = "rides", name: str = "share") -> DataFrame:

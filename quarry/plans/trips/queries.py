@@ -16,9 +16,10 @@ from quarry.functions import (
     DAY_PARTS, SEASONS, WEEKDAYS, age_in, calendar_date, clock_text, day_text, grouped_number,
     level_rank, month_text, same_flag, season, seconds_between, time_of_day, time_of_week, weekday_name,
 )
-from quarry.operators.aggregates import modes, share_where, shares_within, slice_rows, top_k_per_group
+from quarry.operators.aggregates import share_where, summary_with_modes, shares_within, slice_rows, top_k_per_group
 from quarry.operators.cleaning import any_missing, insert_after, recode
 from quarry.operators.profiling import compare_schemas
+from quarry.operators.sets import union_all
 from quarry.operators.stats import approx_quantiles
 from quarry.session import job_dir
 from quarry.sources import read_table, write_snapshot
@@ -77,10 +78,7 @@ def check_layouts(frames: Sequence[DataFrame]) -> None:
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = layouts(spark, base_dir)
     check_layouts(frames)
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_all(frames)
 
 
 def merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,17 +224,22 @@ def features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members against casual riders: counts, mean and median ride length and age, and the
-    most common day, age, month, season and time of riding (ties to the lowest value)."""
-    df = featured(spark, base_dir)
-    stats = df.groupBy("usertype").agg(
-        F.count(F.lit(1)).alias("number_of_rides"),
-        F.avg("trip_duration").alias("average_ride_length"),
-        F.median("trip_duration").alias("median_ride_length"),
-        F.avg("age").alias("average_age"),
-        F.median("age").alias("median_age"),
+    most common day, age, month, season and time of riding (ties to the lowest value).
+
+    Measures and modes come from one scan of the featured rides.
+    """
+    out = summary_with_modes(
+        featured(spark, base_dir), ["usertype"],
+        {
+            "number_of_rides": (F.count, None),
+            "average_ride_length": (F.avg, "trip_duration"),
+            "median_ride_length": (F.median, "trip_duration"),
+            "average_age": (F.avg, "age"),
+            "median_age": (F.median, "age"),
+        },
+        ["day_of_week", "age", "month", "season", "time_of_day", "time_of_week"],
     )
-    top = modes(df, ["usertype"], ["day_of_week", "age", "month", "season", "time_of_day", "time_of_week"])
-    return stats.join(top, "usertype", "left").select(
+    return out.select(
         "usertype", "number_of_rides", "average_ride_length", F.col("median_ride_length").cast("double"),
         F.col("day_of_week").alias("most_popular_day"), "average_age",
         F.col("median_age").cast("double"), F.col("age").cast("int").alias("mode_age"),
@@ -248,14 +251,13 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rider type and weekday: rides, mean ride length and the most common month, season
-    and time of day."""
-    df = featured(spark, base_dir)
-    keys = ["usertype", "day_of_week"]
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("number_of_rides"), F.avg("trip_duration").alias("average_ride_length"),
+    and time of day, from one scan of the featured rides."""
+    out = summary_with_modes(
+        featured(spark, base_dir), ["usertype", "day_of_week"],
+        {"number_of_rides": (F.count, None), "average_ride_length": (F.avg, "trip_duration")},
+        ["month", "season", "time_of_day"],
     )
-    top = modes(df, keys, ["month", "season", "time_of_day"])
-    return stats.join(top, keys, "left").select(
+    return out.select(
         "usertype", "day_of_week", day_number_of("day_of_week").alias("day_number"), "number_of_rides",
         "average_ride_length", F.col("month").alias("most_popular_month"),
         F.col("season").alias("most_popular_season"), F.col("time_of_day").alias("most_popular_time_of_day"),
