@@ -137,28 +137,27 @@ def daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def continent_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per continent: locations, summed new cases and deaths, and vaccinations of its locations.
 
-    A location's vaccinations are summed once per location and then attached to every
-    continent that lists it, so the vaccination table is aggregated before any join.
+    Country rows are first summed per (continent, location); that small table gives the
+    location count, the case and death totals, and the locations to which each location's
+    vaccination total (itself summed once per location) is attached.
     """
-    d = detail(deaths(spark, base_dir))
-    per_continent = d.groupBy("continent").agg(
-        F.count_distinct("location").alias("locations"),
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
+    per_location = detail(deaths(spark, base_dir)).groupBy("continent", "location").agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
     )
     vacc_per_location = (
         vaccinations(spark, base_dir)
         .groupBy("location")
         .agg(F.sum(lenient_int("new_vaccinations")).alias("vaccinations"))
     )
-    vacc_per_continent = (
-        d.select("continent", "location").distinct()
-        .join(vacc_per_location, "location")
+    return (
+        per_location.join(vacc_per_location, "location", "left")
         .groupBy("continent")
-        .agg(F.sum("vaccinations").alias("vaccinations"))
-    )
-    return per_continent.join(vacc_per_continent, "continent", "left").select(
-        "continent", "locations", "new_cases", "new_deaths", "vaccinations"
+        .agg(
+            F.count("location").alias("locations"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+            F.sum("vaccinations").alias("vaccinations"),
+        )
     )
 
 

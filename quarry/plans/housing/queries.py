@@ -194,14 +194,20 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def owner_location_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales, parcels and mean price per owner city and state."""
+    """Sales, parcels and mean price per owner city and state.
+
+    Sales are first summed per (city, state, parcel), so counting parcels needs no extra
+    copy of the rows; the mean is the ratio of exact integer sums.
+    """
+    per_parcel = cleaned(spark, base_dir).groupBy("OwnerCity", "OwnerState", "ParcelID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("SalePrice").alias("price_sum"), F.count("SalePrice").alias("price_n"),
+    )
     return (
-        cleaned(spark, base_dir)
-        .groupBy("OwnerCity", "OwnerState")
+        per_parcel.groupBy("OwnerCity", "OwnerState")
         .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count_distinct("ParcelID").alias("parcels"),
-            F.avg("SalePrice").alias("mean_price"),
+            F.sum("n").cast("bigint").alias("sales"),
+            F.count("ParcelID").alias("parcels"),
+            F.try_divide(F.sum("price_sum").cast("double"), F.sum("price_n").cast("double")).alias("mean_price"),
         )
         .orderBy(F.col("sales").desc(), F.col("OwnerState").asc_nulls_first(), F.col("OwnerCity").asc_nulls_first())
     )

@@ -74,15 +74,23 @@ def segment_slice(
         (F.col("r_name").isin(regions) if regions else F.lit(False)) & (day >= F.lit(start)) & (day <= F.lit(end))
     )
     joined = order_lines(spark, base_dir).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return joined.groupBy("c_mktsegment", F.trunc(day, "month").alias("month")).agg(
+    keys = ["c_mktsegment", F.trunc(day, "month").alias("month")]
+    per_customer = joined.groupBy(*keys, "c_custkey").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+    return per_customer.groupBy("c_mktsegment", "month").agg(
         F.sum("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("c_custkey").alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.count("c_custkey").alias("customers"),
     )
 
 
 def brand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quantity, revenue, orders and mean discount per part brand and supplier nation."""
+    """Quantity, revenue, orders and mean discount per part brand and supplier nation.
+
+    Lines are first summed per (brand, nation, order), so counting distinct orders needs no
+    second copy of the lines; the mean discount is the ratio of the summed parts.
+    """
     lines = read_table(spark, base_dir, "lineitem").select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount"
     )
@@ -96,10 +104,16 @@ def brand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(supplier.join(nation, F.col("s_nationkey") == F.col("n_nationkey")),
               F.col("l_suppkey") == F.col("s_suppkey"))
     )
-    out = joined.groupBy("p_brand", "n_name").agg(
+    per_order = joined.groupBy("p_brand", "n_name", "l_orderkey").agg(
         F.sum("l_quantity").alias("quantity"),
         F.sum(net_revenue()).alias("revenue"),
-        F.avg("l_discount").alias("avg_discount"),
-        F.count_distinct("l_orderkey").alias("orders"),
+        F.sum("l_discount").alias("discount_sum"),
+        F.count("l_discount").alias("discount_n"),
+    )
+    out = per_order.groupBy("p_brand", "n_name").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.try_divide(F.sum("discount_sum"), F.sum("discount_n").cast("double")).alias("avg_discount"),
+        F.count("l_orderkey").alias("orders"),
     )
     return out.orderBy(F.col("revenue").desc_nulls_last(), F.col("p_brand").asc(), F.col("n_name").asc())

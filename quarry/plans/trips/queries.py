@@ -104,21 +104,36 @@ def complete(df: DataFrame) -> Column:
 
 
 def audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts of the problems cleaning checks for, in one pass over the merged rides."""
+    """Counts of the problems cleaning checks for, over the merged rides.
+
+    Rows are first counted per trip_id (partial aggregation before the shuffle), so the
+    distinct-id count needs no second copy of the rows; the totals are sums of those counts.
+    """
     df = merged(spark, base_dir)
     ok = complete(df)
     born_ok = ok & (F.col("birthyear") >= MIN_BIRTH_YEAR)
     seconds = seconds_between("start_time", "end_time")
-    return df.agg(
-        F.count(F.lit(1)).alias("raw_rides"),
-        (F.count(F.lit(1)) - F.count_distinct("trip_id")).alias("repeated_ids"),
-        F.count_if(ok).alias("complete_rides"),
-        F.count_if(ok & (F.col("birthyear") < MIN_BIRTH_YEAR)).alias("births_before_1910"),
-        F.count_if(born_ok).alias("checked_rides"),
-        F.count_if(born_ok & (F.col("tripduration") == seconds.cast("double"))).alias("matching_durations"),
+    per_id = df.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(ok).alias("complete"),
+        F.count_if(ok & (F.col("birthyear") < MIN_BIRTH_YEAR)).alias("early"),
+        F.count_if(born_ok).alias("checked"),
+        F.count_if(born_ok & (F.col("tripduration") == seconds.cast("double"))).alias("matching"),
+    )
+    return per_id.agg(
+        _total("rows").alias("raw_rides"),
+        (_total("rows") - F.count("trip_id")).alias("repeated_ids"),
+        _total("complete").alias("complete_rides"),
+        _total("early").alias("births_before_1910"),
+        _total("checked").alias("checked_rides"),
+        _total("matching").alias("matching_durations"),
     )
 
 
+def _total(c: str) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+
 def failed_rule(df: DataFrame) -> Column:
     """The first cleaning rule a ride fails, or NULL when it passes them all."""
     return (
