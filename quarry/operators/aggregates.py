@@ -152,6 +152,30 @@ def running_sum(value: Column, by: Sequence[str], order_by: str) -> Column:
     return F.sum(value).over(w)
 
 
+def running_total(df: DataFrame, value: Column, by: Sequence[str], order_col: str, name: str) -> DataFrame:
+    """Add the cumulative total of ``value`` per ``by`` group in ``order_col`` order as ``name``.
+
+    Same result as ``running_sum`` (a RANGE frame: rows with equal order values share a
+    total), but the window runs over one row per (group, order value), summed with partial
+    aggregation, and the totals are joined back on those keys. A group holding a large share
+    of the rows therefore costs the window its distinct order values (for a daily panel, its
+    days), not its rows. When ``df`` is already hash-partitioned on the keys (the output of a
+    join on them), the rows are not shuffled again: the aggregate and the join back reuse
+    that partitioning, and only the small totals table moves. Rows with a NULL group or order
+    value get no total, so callers pass rows whose keys are present.
+    """
+    keys = [*by, order_col]
+    result_type = df.select(F.sum(value)).schema.fields[0].dataType
+    steps = df.groupBy(*keys).agg(F.sum(value).alias("__step"))
+    w = Window.partitionBy(*by).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.select(
+        *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
+        F.sum("__step").over(w).cast(result_type).alias(name),
+    )
+    cond = [F.col(k) == F.col(f"__key{i}") for i, k in enumerate(keys)]
+    return df.join(totals, cond, "left").drop(*[f"__key{i}" for i in range(len(keys))])
+
+
 def pivot_table(df: DataFrame, rows: Sequence[str], column: Column, values: Sequence, value: Column,
                 measure, names: Sequence[str]) -> DataFrame:
     """Cross-tabulate ``measure`` of ``value`` by ``rows`` and listed values of ``column``.

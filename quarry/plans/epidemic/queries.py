@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import is_blank, is_present, lenient_int, percent
-from quarry.operators.aggregates import ratio_of_sums, running_sum
+from quarry.operators.aggregates import ratio_of_sums, running_sum, running_total
 from quarry.operators.cleaning import latest_per_key
 from quarry.session import job_dir
 from quarry.sources import create_view, drop_view, read_snapshot, read_table, write_snapshot
@@ -168,16 +168,17 @@ def vaccination_pairs(d: DataFrame, v: DataFrame) -> DataFrame:
     """Each country death row with each vaccination row of the same location and date,
     plus the running people-vaccinated total and its share of population.
 
-    The running total is a RANGE window per location ordered by date, so all pairs of one
-    date share a total, and it is named once and reused for the percentage.
+    All pairs of one date share a total (a RANGE frame), named once and reused for the
+    percentage. The total is summed per (location, date) on the join's own partitioning and
+    accumulated over those day rows, so the pairs are shuffled once, for the join, however
+    many rows one location holds.
     """
     pairs = detail(d).select("continent", "location", "date", "population").join(
         v.select("location", "date", "new_vaccinations"), KEY
     )
-    rolling = running_sum(lenient_int("new_vaccinations"), ["location"], "date")
-    return pairs.select(
-        "continent", "location", "date", "population", "new_vaccinations",
-        rolling.alias("RollingPeopleVaccinated"),
+    rolling = running_total(pairs, lenient_int("new_vaccinations"), ["location"], "date", "RollingPeopleVaccinated")
+    return rolling.select(
+        "continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated",
     ).withColumn("RollingPercentVaccinated", percent("RollingPeopleVaccinated", "population"))
 
 
@@ -232,7 +233,11 @@ def load_panels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per location: do reported cumulative cases match the running sum of daily new cases?"""
+    """Per location: do reported cumulative cases match the running sum of daily new cases?
+
+    The panel holds one row per (location, date), so the window over a location sorts its
+    days, however many raw reports it had.
+    """
     panel = latest_panel(deaths(spark, base_dir), vaccinations(spark, base_dir))
     running = running_sum(F.coalesce(F.col("new_cases"), F.lit(0)), ["location"], "date")
     rows = panel.select("location", "date", "total_cases", running.alias("running_new"))
