@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,11 +47,56 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def distinct_value_key(c: Column, dtype: T.DataType) -> Column:
+    """``c`` as text that is equal exactly when Spark's grouping treats two values as equal.
+
+    Floating -0.0 and 0.0 are one value (as are all NaNs); binary is hex-encoded and nested
+    values written as JSON, so the text identifies the value.
+    """
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        c = F.when(c == F.lit(0), F.lit(0).cast(dtype)).otherwise(c)
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(c)
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame, exprs: Sequence[tuple[Column, T.DataType]]) -> DataFrame:
+    """Exact number of distinct non-NULL values of each expression, as (position, distinct) rows.
+
+    Each row is unpivoted into one (position, value) pair per expression and the pairs are
+    grouped, so partial aggregation ships each distinct value at most once per map task and
+    the grouping key stays two columns wide, however many expressions are counted. Positions
+    count from 1; an expression with no values has no row.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), distinct_value_key(c, t).alias("value"))
+        for i, (c, t) in enumerate(exprs)
+    ])
+    return (
+        df.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("position").agg(F.count(F.lit(1)).alias("distinct"))
+    )
+
+
+def _with_distinct(profile: DataFrame, distinct: DataFrame, name: str) -> DataFrame:
+    """Attach distinct counts by position; a column without values counts 0."""
+    return profile.join(distinct, "position", "left").withColumn(
+        name, F.coalesce(F.col("distinct"), F.lit(0).cast("bigint"))
+    ).drop("distinct")
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, fill and range of every column in one pass.
+    """Type, fill and range of every column.
 
     Columns: position, name, data_type, is_numeric, rows, nulls, blanks, distinct_values,
-    min_value, max_value (as text; text compared by code point). Distinct counts are exact.
+    min_value, max_value (as text; text compared by code point). Counts, minima and maxima
+    are one aggregation over the table; exact distinct counts are a second, unpivoted one.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -61,7 +106,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"nulls__{i}"),
             blank.alias(f"blanks__{i}"),
-            F.count_distinct(c).alias(f"distinct_values__{i}"),
             F.min(c).cast("string").alias(f"min_value__{i}"),
             F.max(c).cast("string").alias(f"max_value__{i}"),
         ]
@@ -74,39 +118,45 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.col("__rows").alias("rows"),
             F.col(f"nulls__{i}").cast("bigint").alias("nulls"),
             F.col(f"blanks__{i}").cast("bigint").alias("blanks"),
-            F.col(f"distinct_values__{i}").cast("bigint").alias("distinct_values"),
             F.col(f"min_value__{i}").alias("min_value"),
             F.col(f"max_value__{i}").alias("max_value"),
         )
         for i, f in enumerate(fields)
     ])
-    return wide.select(F.inline(rows))
+    distinct = distinct_counts(df, [(F.col(f.name), f.dataType) for f in fields])
+    return _with_distinct(wide.select(F.inline(rows)), distinct, "distinct_values").select(
+        "position", "name", "data_type", "is_numeric", "rows", "nulls", "blanks", "distinct_values",
+        "min_value", "max_value",
+    )
 
 
 def numeric_profile(df: DataFrame, cols: Sequence[str], stage: str) -> DataFrame:
     """rows, present (non-NULL, non-NaN), distinct, min, max and mean of numeric columns."""
     fields = {f.name: f.dataType for f in df.schema.fields}
+    present = [F.when(~is_missing(F.col(c), fields[c]), F.col(c).cast("double")) for c in cols]
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        present_val = F.when(~is_missing(F.col(c), fields[c]), F.col(c).cast("double"))
+    for i, v in enumerate(present):
         aggs += [
-            F.count(present_val).alias(f"present__{i}"),
-            F.count_distinct(present_val).alias(f"distinct__{i}"),
-            F.min(present_val).alias(f"min__{i}"),
-            F.max(present_val).alias(f"max__{i}"),
-            F.avg(present_val).alias(f"mean__{i}"),
+            F.count(v).alias(f"present__{i}"),
+            F.min(v).alias(f"min__{i}"),
+            F.max(v).alias(f"max__{i}"),
+            F.avg(v).alias(f"mean__{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
+            F.lit(i + 1).alias("position"),
             F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-            F.col(f"present__{i}").alias("present"), F.col(f"distinct__{i}").alias("distinct_values"),
+            F.col(f"present__{i}").alias("present"),
             F.col(f"min__{i}").alias("min_value"), F.col(f"max__{i}").alias("max_value"),
             F.col(f"mean__{i}").alias("mean_value"),
         )
         for i, c in enumerate(cols)
     ])
-    return wide.select(F.inline(rows))
+    distinct = distinct_counts(df, [(v, T.DoubleType()) for v in present])
+    return _with_distinct(wide.select(F.inline(rows)), distinct, "distinct_values").select(
+        "stage", "column_name", "rows", "present", "distinct_values", "min_value", "max_value", "mean_value",
+    )
 
 
 def column_domains(df: DataFrame, cols: Sequence[str], count_name: str = "films") -> DataFrame:

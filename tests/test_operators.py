@@ -36,3 +36,28 @@ def test_running_total_keeps_every_row_and_type(spark):
     assert sorted((r.day, r.total) for r in out.collect()) == [
         (dt.date(2021, 1, 1), 2), (dt.date(2021, 1, 1), 2), (dt.date(2021, 1, 3), 2),
     ]
+
+
+def test_distinct_counts_match_count_distinct(spark):
+    from pyspark.sql import types as T
+
+    from quarry.operators.profiling import distinct_counts
+
+    rows = [
+        (1.0, "a", b"\x00", dt.date(2020, 1, 1)),
+        (-0.0, "a", b"\x01", None),
+        (0.0, "", None, dt.date(2020, 1, 1)),
+        (float("nan"), None, b"\x00", dt.date(2020, 1, 2)),
+        (float("nan"), "A", b"\x00", None),
+        (None, "a ", None, None),
+    ]
+    schema = "x double, s string, b binary, d date"
+    df = spark.createDataFrame(rows, schema)
+    fields = df.schema.fields
+    got = {r.position: r.distinct for r in distinct_counts(df, [(F.col(f.name), f.dataType) for f in fields]).collect()}
+    want = df.agg(*[F.count_distinct(f.name) for f in fields]).first()
+    assert [got.get(i + 1, 0) for i in range(len(fields))] == list(want)
+    assert list(want) == [3, 4, 2, 2]
+
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert distinct_counts(empty, [(F.col("x"), T.DoubleType())]).count() == 0
