@@ -83,39 +83,103 @@ def summary_with_modes(
 
     ``measures`` maps an output name to ``(aggregate function, column)``, e.g.
     ``{"mean_len": (F.avg, "trip_duration"), "rides": (F.count, None)}`` (``None`` counts rows).
-    Each input row is emitted once as itself and once per mode column as a
+    Each input row is emitted once as itself and once per counted column as a
     (column, value) pair; one grouped aggregation with partial aggregation before the shuffle
     counts the pairs and computes the measures, and a second aggregation over that small
     result picks each mode: the highest count, ties to the lowest value, NULLs ignored.
+    ``F.median`` measures are read off the same per-value counts (see ``median_from_counts``),
+    so the big aggregation holds only code-generated counters and sums.
     Returns ``by``, the measures, then the mode columns under their own names.
     """
     measures = dict(measures or {})
+    medians = {name: c for name, (fn, c) in measures.items() if fn is F.median}
+    direct = {name: m for name, m in measures.items() if name not in medians}
     types = dict(df.dtypes)
-    inputs = sorted({c for _, c in measures.values() if c is not None})
-    slot = {c: f"__slot{i}" for i, c in enumerate(mode_cols)}
+    counted_cols = list(dict.fromkeys([*mode_cols, *medians.values()]))
+    inputs = sorted({c for _, c in direct.values() if c is not None})
+    slot = {c: f"__slot{i}" for i, c in enumerate(counted_cols)}
+    k_of = {c: i + 1 for i, c in enumerate(counted_cols)}
 
-    def entry(k: int, mode_col: str | None) -> Column:
+    def entry(k: int, counted: str | None) -> Column:
         fields = [F.lit(k).alias("__k")]
-        fields += [(F.col(c) if c == mode_col else F.lit(None).cast(types[c])).alias(slot[c]) for c in mode_cols]
+        fields += [(F.col(c) if c == counted else F.lit(None).cast(types[c])).alias(slot[c]) for c in counted_cols]
         fields += [(F.col(c) if k == 0 else F.lit(None).cast(types[c])).alias(f"__in_{c}") for c in inputs]
         return F.struct(*fields)
 
-    entries = [entry(0, None)] if measures else []
-    entries += [entry(i + 1, c) for i, c in enumerate(mode_cols)]
+    entries = [entry(0, None)] if direct else []
+    entries += [entry(k_of[c], c) for c in counted_cols]
     long = df.select(*by, F.inline(F.array(*entries)))
     base = F.col("__k") == F.lit(0)
     aggs = [F.count(F.lit(1)).alias("__n")]
-    for name, (fn, c) in measures.items():
+    for name, (fn, c) in direct.items():
         aggs.append((F.count_if(base) if c is None else fn(F.col(f"__in_{c}"))).alias(f"__m_{name}"))
     counted = long.groupBy(*by, "__k", *slot.values()).agg(*aggs)
+    if medians:
+        counted = _with_value_ranks(counted, by, [(k_of[c], slot[c]) for c in dict.fromkeys(medians.values())])
     final = []
-    for name in measures:
-        final.append(F.max(F.when(base, F.col(f"__m_{name}"))).alias(name))
-    for i, c in enumerate(mode_cols):
-        pick = (F.col("__k") == F.lit(i + 1)) & F.col(slot[c]).isNotNull()
+    for name in direct:
+        final.append(F.max(F.when(base, F.col(f"__m_{name}"))).alias(f"__m_{name}"))
+    for c in mode_cols:
+        pick = (F.col("__k") == F.lit(k_of[c])) & F.col(slot[c]).isNotNull()
         best = F.min(F.when(pick, F.struct((-F.col("__n")).alias("__neg_count"), F.col(slot[c]).alias("v"))))
-        final.append(best["v"].alias(c))
-    return counted.groupBy(*by).agg(*final)
+        final.append(best["v"].alias(f"__mode_{c}"))
+    for name, c in medians.items():
+        final.append(_median_of_ranked(k_of[c], slot[c]).alias(f"__med_{name}"))
+    out = counted.groupBy(*by).agg(*final)
+    return out.select(
+        *by,
+        *[F.col(f"__med_{n}" if n in medians else f"__m_{n}").alias(n) for n in measures],
+        *[F.col(f"__mode_{c}").alias(c) for c in mode_cols],
+    )
+
+
+def _with_value_ranks(counted: DataFrame, by: Sequence[str], keyed: Sequence[tuple[int, str]]) -> DataFrame:
+    """Add, to counted (group, column key, value, count) rows, the span of 0-based positions
+    each value covers among the sorted non-NULL values of its column in its group, and the
+    number of those values; rows of other column keys weigh nothing.
+
+    The windows are partitioned by the group alone, the way the following aggregation is, so
+    they add no shuffle; they run over one row per distinct value, not per input row.
+    """
+    nv = F.lit(0).cast("bigint")
+    for k, sl in keyed:
+        nv = F.when((F.col("__k") == F.lit(k)) & F.col(sl).isNotNull(), F.col("__n")).otherwise(nv)
+    by_group = Window.partitionBy(*by)
+    running = by_group.orderBy("__k", *[sl for _, sl in keyed]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through_k = by_group.orderBy("__k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before_k = by_group.orderBy("__k").rangeBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("__nv", nv).select(
+        "*",
+        F.sum("__nv").over(running).alias("__cum"),
+        F.sum("__nv").over(through_k).alias("__through"),
+        F.coalesce(F.sum("__nv").over(before_k), F.lit(0).cast("bigint")).alias("__before"),
+    ).select(
+        *counted.columns,
+        (F.col("__cum") - F.col("__nv") - F.col("__before")).alias("__from"),
+        (F.col("__cum") - F.col("__before")).alias("__to"),
+        (F.col("__through") - F.col("__before")).alias("__values"),
+    )
+
+
+def _median_of_ranked(k: int, sl: str) -> Column:
+    """Exact median of the values under column key ``k``, interpolated like ``F.median``.
+
+    With N values the median sits at 0-based position (N - 1) / 2; the values at the floor
+    and ceiling of that position are the ones whose spans hold them, and the result is
+    ``(ceil - pos) * lo + (pos - floor) * hi``, as Spark's ``percentile`` computes it.
+    NULL when the group has no values.
+    """
+    mine = (F.col("__k") == F.lit(k)) & F.col(sl).isNotNull()
+    pos = (F.col("__values") - F.lit(1)).cast("double") / F.lit(2.0)
+
+    def value_at(p: Column) -> Column:
+        return F.max(F.when(mine & (F.col("__from") <= p) & (p < F.col("__to")), F.col(sl).cast("double")))
+
+    at = F.max(F.when(mine, pos))
+    lo, hi = value_at(F.floor(pos)), value_at(F.ceil(pos))
+    return F.when((F.floor(at) == F.ceil(at)) | (lo == hi), lo).otherwise(
+        (F.ceil(at) - at) * lo + (at - F.floor(at)) * hi
+    )
 
 
 def modes(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -61,3 +61,36 @@ def test_distinct_counts_match_count_distinct(spark):
 
     empty = spark.createDataFrame([(None,)], "x double")
     assert distinct_counts(empty, [(F.col("x"), T.DoubleType())]).count() == 0
+
+
+def test_medians_and_modes_match_builtin_aggregates(spark):
+    from quarry.operators.aggregates import summary_with_modes
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        g = [None, "x", "y", "y", "y"][i % 5]
+        a = None if i % 13 == 0 else rng.randrange(0, 9)
+        b = None if i % 7 == 0 else rng.randrange(-40, 40)
+        rows.append((g, a, b))
+    rows += [("only_nulls", None, None), ("one", 5, 5)]
+    df = spark.createDataFrame(rows, "g string, a int, b bigint")
+    got = summary_with_modes(
+        df, ["g"],
+        {"n": (F.count, None), "med_a": (F.median, "a"), "med_b": (F.median, "b"), "avg_b": (F.avg, "b")},
+        ["a"],
+    )
+    want = df.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.median("a").alias("med_a"), F.median("b").alias("med_b"),
+        F.avg("b").alias("avg_b"),
+    )
+    assert sorted(got.drop("a").collect(), key=repr) == sorted(want.collect(), key=repr)
+
+    expected_mode = {}
+    for g in {r[0] for r in rows}:
+        counts = {}
+        for gg, a, _ in rows:
+            if gg == g and a is not None:
+                counts[a] = counts.get(a, 0) + 1
+        expected_mode[g] = min(counts, key=lambda v: (-counts[v], v)) if counts else None
+    assert {r.g: r.a for r in got.collect()} == expected_mode
