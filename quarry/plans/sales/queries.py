@@ -89,7 +89,11 @@ def brand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantity, revenue, orders and mean discount per part brand and supplier nation.
 
     Lines are first summed per (brand, nation, order), so counting distinct orders needs no
-    second copy of the lines; the mean discount is the ratio of the summed parts.
+    second copy of the lines; the mean discount is the ratio of the summed parts. The check
+    that a line's order exists is a join with the distinct order keys after the part and
+    supplier joins (a semi-join would be pushed below them): it leaves the lines partitioned
+    on the order key, which is all the per-order sum needs, so the lines are not shuffled
+    again before it.
     """
     lines = read_table(spark, base_dir, "lineitem").select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount"
@@ -99,10 +103,10 @@ def brand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     supplier = read_table(spark, base_dir, "supplier").select("s_suppkey", "s_nationkey")
     nation = read_table(spark, base_dir, "nation").select("n_nationkey", "n_name")
     joined = (
-        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
-        .join(part, F.col("l_partkey") == F.col("p_partkey"))
+        lines.join(part, F.col("l_partkey") == F.col("p_partkey"))
         .join(supplier.join(nation, F.col("s_nationkey") == F.col("n_nationkey")),
               F.col("l_suppkey") == F.col("s_suppkey"))
+        .join(orders.distinct(), F.col("l_orderkey") == F.col("o_orderkey"))
     )
     per_order = joined.groupBy("p_brand", "n_name", "l_orderkey").agg(
         F.sum("l_quantity").alias("quantity"),

@@ -17,6 +17,20 @@ from pyspark.sql import SparkSession
 
 _ROOT_SUBDIR = "quarry"
 
+# Session settings the jobs are planned for on a large cluster. Adaptive execution re-plans
+# at every shuffle: it merges small shuffle partitions, turns a join side into a broadcast
+# only once its measured size is under the broadcast threshold, and splits a partition that
+# holds a hot key; forcing the skew split lets it do so even where the split costs one more
+# shuffle (a join that feeds an aggregation on the same key).
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, read from ``spark.checkpoint.dir``."""
@@ -36,6 +50,18 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/" + _ROOT_SUBDIR
 
 
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Apply ``SCALE_SETTINGS`` to a new session, keeping any the application was started with.
+
+    Call it right after building the session; settings passed to spark-submit, the builder
+    or the defaults file win.
+    """
+    given = {k for k, _ in spark.sparkContext.getConf().getAll()}
+    for key, value in SCALE_SETTINGS.items():
+        if key not in given:
+            spark.conf.set(key, value)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by pointing it at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
