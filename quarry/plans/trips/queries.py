@@ -430,8 +430,6 @@ def duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
                             [0.25, 0.5, 0.75, 0.9, 0.99], ["p25", "p50", "p75", "p90", "p99"], "rides")
 
 
-
-
 # ---------------------------------------------------------------- file-at-a-time loading
 
 LAYOUT_HEADERS = {"bike_trips": RIDE_COLUMNS, "bike_trips_q2": Q2_HEADERS}
