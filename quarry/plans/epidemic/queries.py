@@ -252,6 +252,45 @@ def totals_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rollup_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent roll-up: do its daily new cases and deaths equal the sums over its countries?
+
+    Each (location, date) keeps its latest delivery. Country rows are summed per (continent,
+    date) with partial aggregation, so a continent with most of the rows sends a few partial
+    rows per task; the roll-up rows named after a continent are joined to those day sums.
+    A day counts as checked when the roll-up reports the measure and at least one country
+    row exists that day; the report gives checked and matching days, the largest gap and
+    the first mismatching day per measure. Roll-ups that are not continents (World, income
+    groups, unions) have no member rule in the data and are left out.
+    """
+    return rollup_drift(deaths(spark, base_dir))
+
+
+def rollup_drift(d: DataFrame) -> DataFrame:
+    """The report of ``rollup_check`` over any death-report rows."""
+    latest = latest_per_key(d, KEY, "loaded_at")
+    members = detail(latest).groupBy(F.col("continent").alias("location"), "date").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("new_cases").alias("member_new_cases"),
+        F.sum("new_deaths").alias("member_new_deaths"),
+    )
+    continents = detail(latest).select(F.col("continent").alias("location")).distinct()
+    rollups = rollup(latest).join(continents, "location", "left_semi").select(*KEY, "new_cases", "new_deaths")
+    days = rollups.join(members, KEY, "left")
+    out = [F.count(F.lit(1)).alias("days")]
+    for measure in ("new_cases", "new_deaths"):
+        mine, theirs = F.col(measure), F.col(f"member_{measure}")
+        checked = mine.isNotNull() & F.col("countries").isNotNull()
+        matched = checked & (mine == F.coalesce(theirs, F.lit(0)))
+        out += [
+            F.count_if(checked).alias(f"{measure}_checked_days"),
+            F.count_if(matched).alias(f"{measure}_matched_days"),
+            F.max(F.when(checked, F.abs(mine - F.coalesce(theirs, F.lit(0))))).alias(f"{measure}_max_gap"),
+            F.min(F.when(checked & ~matched, F.col("date"))).alias(f"{measure}_first_mismatch"),
+        ]
+    return days.groupBy(F.col("location").alias("continent")).agg(*out)
+
+
 DEFAULT_CUTOFF = dt.datetime(2022, 1, 1)
 
 

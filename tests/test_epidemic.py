@@ -68,3 +68,65 @@ def test_upsert_is_idempotent(spark):
     twice = q.merge_latest(once, batch)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r.date: r.new_cases for r in once.collect()} == {dt.date(2021, 1, 1): 7, dt.date(2021, 1, 2): 1}
+
+
+def _brute_rollup_drift(rows):
+    latest = {}
+    for r in rows:
+        key = (r[2], r[3])
+        if key not in latest or r[-1] > latest[key][-1]:
+            latest[key] = r
+    kept = list(latest.values())
+    continents = {r[1] for r in kept if r[1]}
+    out = {}
+    for loc in sorted(continents):
+        rolls = [r for r in kept if r[1] == "" and r[2] == loc]
+        if not rolls:
+            continue
+        rep = {"days": len(rolls)}
+        for name, i in (("new_cases", 6), ("new_deaths", 8)):
+            checked, matched, gaps, bad = 0, 0, [], []
+            for r in rolls:
+                members = [m for m in kept if m[1] == loc and m[3] == r[3]]
+                if r[i] is None or not members:
+                    continue
+                total = sum(m[i] for m in members if m[i] is not None)
+                checked += 1
+                gaps.append(abs(r[i] - total))
+                if r[i] == total:
+                    matched += 1
+                else:
+                    bad.append(r[3])
+            rep[f"{name}_checked_days"] = checked
+            rep[f"{name}_matched_days"] = matched
+            rep[f"{name}_max_gap"] = max(gaps) if gaps else None
+            rep[f"{name}_first_mismatch"] = min(bad) if bad else None
+        out[loc] = rep
+    return out
+
+
+def test_rollup_drift_matches_brute_force(spark):
+    schema = ("iso_code string, continent string, location string, date date, population bigint, "
+              "total_cases bigint, new_cases bigint, total_deaths bigint, new_deaths bigint, loaded_at timestamp_ntz")
+    d1, d2, d3 = dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 3)
+    t0, t1 = dt.datetime(2021, 2, 1), dt.datetime(2021, 3, 1)
+    # made-up reports: two countries of Europe, its roll-up, a World roll-up and odd rows
+    rows = [
+        ("AA", "Europe", "A", d1, 1, 0, 5, 0, 1, t0),
+        ("AA", "Europe", "A", d1, 1, 0, 5, 0, 1, t0),
+        ("BB", "Europe", "B", d1, 1, 0, 7, 0, None, t0),
+        ("AA", "Europe", "A", d2, 1, 0, 2, 0, 0, t0),
+        ("AA", "Europe", "A", d2, 1, 0, 3, 0, 0, t1),
+        ("CC", None, "C", d2, 1, 0, 100, 0, 9, t0),
+        ("AGG_EU", "", "Europe", d1, 1, 0, 12, 0, 1, t0),
+        ("AGG_EU", "", "Europe", d2, 1, 0, 2, 0, 0, t0),
+        ("AGG_EU", "", "Europe", d2, 1, 0, 3, 0, None, t1),
+        ("AGG_EU", "", "Europe", d3, 1, 0, 4, 0, 4, t0),
+        ("AGG_W", "", "World", d1, 1, 0, 12, 0, 1, t0),
+    ]
+    got = {r.continent: r.asDict() for r in q.rollup_drift(spark.createDataFrame(rows, schema)).collect()}
+    for rep in got.values():
+        rep.pop("continent")
+    want = _brute_rollup_drift(rows)
+    assert got == want
+    assert want["Europe"]["new_cases_checked_days"] == 2 and want["Europe"]["new_cases_matched_days"] == 2
