@@ -94,3 +94,21 @@ def test_medians_and_modes_match_builtin_aggregates(spark):
                 counts[a] = counts.get(a, 0) + 1
         expected_mode[g] = min(counts, key=lambda v: (-counts[v], v)) if counts else None
     assert {r.g: r.a for r in got.collect()} == expected_mode
+
+
+def test_scale_settings_keep_what_the_application_set(spark):
+    from quarry.session import SCALE_SETTINGS, apply_scale_settings
+
+    given = {k for k, _ in spark.sparkContext.getConf().getAll()}
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    try:
+        apply_scale_settings(spark)
+        for key, value in SCALE_SETTINGS.items():
+            if key in given:
+                assert spark.conf.get(key) == before[key]
+            else:
+                assert spark.conf.get(key) == value
+    finally:
+        for key in SCALE_SETTINGS:
+            if key not in given:
+                spark.conf.unset(key)
