@@ -25,6 +25,7 @@ CASES = [
     ("vaccination_progress", q.vaccination_progress, ["location", "date"]),
     ("vaccination_cte", q.vaccination_cte, None),
     ("vaccination_view", q.vaccination_view, None),
+    ("rollup_check", q.rollup_check, None),
     ("totals_reconcile", q.totals_reconcile, None),
     ("load_panels", q.load_panels, None),
     ("panel_upsert", q.panel_upsert, None),
