@@ -14,9 +14,13 @@ from quarry.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of its files, a bounded number of files per micro-batch.
 
+    A backlog of many delivered files is taken in a few large batches rather than one batch
+    per file, since every batch ends in an upsert of the result table; the bound keeps each
+    batch's work and state update a fixed size.
+
     A table stored as a folder is streamed as that folder; a table stored as a single file is
     streamed from its parent folder restricted to that file name.
     """
