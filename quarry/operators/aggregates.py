@@ -87,7 +87,7 @@ def summary_with_modes(
     (column, value) pair; one grouped aggregation with partial aggregation before the shuffle
     counts the pairs and computes the measures, and a second aggregation over that small
     result picks each mode: the highest count, ties to the lowest value, NULLs ignored.
-    ``F.median`` measures are read off the same per-value counts (see ``median_from_counts``),
+    ``F.median`` measures are read off the same per-value counts (see ``_median_of_ranked``),
     so the big aggregation holds only code-generated counters and sums.
     Returns ``by``, the measures, then the mode columns under their own names.
     """
