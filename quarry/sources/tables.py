@@ -29,12 +29,15 @@ def read_csv(
     schema: T.StructType,
     na_values: tuple[str, ...] = ("NA",),
     keep_blank: tuple[str, ...] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load headed CSV files with typed columns.
 
     Spark's reader turns an empty field into NULL; columns listed in ``keep_blank`` get
     their empty text back, because for them ``''`` and NULL mean different things. Text
-    equal to one of ``na_values`` becomes NULL, as spreadsheet exports write it.
+    equal to one of ``na_values`` becomes NULL, as spreadsheet exports write it. Set
+    ``multi_line`` when quoted fields may hold line breaks: such a file cannot be split, so
+    each file is then read by a single task; without it large files are split across tasks.
     """
     from pyspark.sql import functions as F
 
@@ -42,7 +45,7 @@ def read_csv(
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )

@@ -19,13 +19,24 @@ def test_csv_round_trip(spark, odd):
     films = read_table(spark, odd, "films").where(F.col("name").isNotNull())
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "films")
     films.write.option("header", True).option("escape", '"').csv(folder)
-    back = read_csv(spark, folder, FILMS, na_values=())
+    back = read_csv(spark, folder, FILMS, na_values=(), multi_line=True)
     # CSV cannot tell '' from NULL or keep NaN apart from missing, so compare on text form
     def canon(df):
         return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
     assert canon(back.na.fill("")) == canon(films.na.fill(""))
 
 
+def test_csv_keeps_quoted_line_breaks_when_asked(spark, odd):
+    sales = read_table(spark, odd, "home_sales").select("UniqueID", "LandUse").where(F.col("LandUse").isNotNull())
+    assert sales.where(F.col("LandUse").contains("\n")).count() > 0
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "sales")
+    sales.write.option("header", True).option("escape", '"').csv(folder)
+    back = read_csv(spark, folder, sales.schema, na_values=(), multi_line=True)
+    assert sorted(back.collect()) == sorted(sales.collect())
+    split = read_csv(spark, folder, sales.schema, na_values=())
+    assert split.count() > back.count()
+
+
 def test_union_all_rejects_type_conflicts(spark):
     a = spark.createDataFrame([(1, "x")], "id bigint, t string")
     b = spark.createDataFrame([("2", "y")], "key string, t string")
