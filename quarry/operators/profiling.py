@@ -127,7 +127,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return _with_distinct(wide.select(F.inline(rows)), distinct, "distinct_values").select(
         "position", "name", "data_type", "is_numeric", "rows", "nulls", "blanks", "distinct_values",
         "min_value", "max_value",
-    )
+    ).orderBy("position")
 
 
 def numeric_profile(df: DataFrame, cols: Sequence[str], stage: str) -> DataFrame:

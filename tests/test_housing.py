@@ -105,3 +105,5 @@ def test_column_profile_counts(spark, odd):
     assert addr.blanks == raw.where(F.col("PropertyAddress") == "").count()
     assert addr.nulls == raw.where(F.col("PropertyAddress").isNull()).count()
     assert rows["SalePrice"].is_numeric and not rows["ParcelID"].is_numeric
+    exact = raw.agg(*[F.count_distinct(c).alias(c) for c in raw.columns]).first().asDict()
+    assert {n: r.distinct_values for n, r in rows.items()} == exact
