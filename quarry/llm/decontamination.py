@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import stored
+from quarry.llm.frames import stored, with_key
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Windows in one broadcast block, about 100 MB; a larger benchmark takes more passes.
@@ -56,11 +56,11 @@ def _rarest_words(words: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def window_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Where windows occur in documents: ``doc_id, n_words, start, length, window_id``.
+    """Where windows occur in documents: ``key, doc_id, n_words, start, length, window_id``.
 
     Every document also has a row without a window, which carries its number of words.
     """
-    words = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
+    words = with_key(docs).select("key", "doc_id", letter_words(F.col("text")).alias("words"))
     distinct = stored(windows.groupBy("window_id").agg(F.first("window").alias("window")))
     blocks = -(-distinct.count() // BLOCK_WINDOWS) or 1
     found = []
@@ -71,10 +71,10 @@ def window_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
         fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
         same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
         found.append(
-            words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+            words.select("key", "doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
             .join(F.broadcast(index), (F.col("word") == F.col("rare")) & fits & same, "left")
             .where(F.col("window_id").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-            .select("doc_id", F.size("words").alias("n_words"), start.alias("start"),
+            .select("key", "doc_id", F.size("words").alias("n_words"), start.alias("start"),
                     F.size("window").alias("length"), "window_id"))
     return reduce(DataFrame.unionByName, found)
 
@@ -83,7 +83,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
     """Per document: words, words hit by item windows, items found, and the verdict.
 
     A document is contaminated when a twentieth or more of its words are hit. Null and empty
-    texts have no words and are clean; so is everything when there are no items.
+    texts have no words and are clean; so is everything when there are no items. Rows repeated with
+    id and text count as one document.
     """
     windows = stored(item_windows(items, size))
     matches = stored(window_matches(docs, windows))
@@ -93,15 +94,22 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
         (s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(x["start"], s["end"]))).alias("n"),
         F.greatest(s["end"], x["end"]).alias("end"))
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    per_doc = matches.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"), spans.alias("spans"))
+    per_doc = matches.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").cast("long").alias("n_words"), spans.alias("spans"))
     per_doc = per_doc.select(
-        "doc_id", "n_words", F.aggregate("spans", zero, step, lambda s: s["n"]).cast("long").alias("n_hit"))
+        "key", "doc_id", "n_words", F.aggregate("spans", zero, step, lambda s: s["n"]).cast("long").alias("n_hit"))
     found = (
-        matches.where("window_id is not null").select(F.col("doc_id").alias("_doc"), "window_id").distinct()
+        matches.where("window_id is not null").select(F.col("key").alias("_key"), "window_id").distinct()
         .join(windows.select("window_id", "item_id").distinct(), "window_id")
-        .groupBy("_doc").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        .groupBy("_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
-    return per_doc.join(found, F.col("doc_id") == F.col("_doc"), "left").select(
+    return per_doc.join(found, F.col("key") == F.col("_key"), "left").select(
         "doc_id", "n_words", "n_hit", F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "key")
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
+    """The documents, all columns, without contaminated ones."""
+    found = contamination(docs, items, size).where("contaminated").select("key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    return rows.join(found, "key", "left_anti").select("row.*")

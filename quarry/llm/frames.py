@@ -26,3 +26,11 @@ def stored(df: DataFrame) -> DataFrame:
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space; null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
+
+
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``text``, more ``columns`` and a ``key`` to join on.
+
+    Rows with the same id and text share the key, which is never null.
+    """
+    return docs.select("doc_id", "text", *columns).withColumn("key", F.xxhash64("doc_id", "text"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import stored, words_of
+from quarry.llm.frames import stored, with_key, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -112,7 +112,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed`` is true under 10 words or when over a fifth of the words stand in repeated
     five-word windows. Documents without language or source form groups of their own.
     """
-    measured = stored(text_measures(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    measured = stored(text_measures(with_key(docs, "lang", "source")).drop("text"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed).withColumns(_shares())
     limits = adaptive_thresholds(measured.where(~F.col("base_failed")))
@@ -121,4 +121,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     return measured.join(
         limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left",
     ).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-             (~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False))).alias("kept"), *SHARES)
+             (~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False))).alias("kept"), *SHARES, "key")
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, that pass the fixed and the adaptive rules."""
+    failed = quality_verdicts(docs).where("not kept").select("key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    return rows.join(failed, "key", "left_anti").select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import stored
-from quarry.llm.words import _WORD_BASE, _WORD_INVERSE, Words, mix, powers, window_hashes, word_slices
+from quarry.llm.words import Words, span_hashes, window_hashes, word_slices
 
 
 def _first_lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,10 +58,7 @@ def _stretches(w: Words, size: int, seed: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     low = valid[first]
     starts = np.diff(np.append(first, len(valid)))
-    total = np.zeros(len(w.hashes) + 1, np.uint64)
-    np.cumsum(w.hashes * powers(_WORD_BASE, len(w.hashes)), out=total[1:])
-    length = starts + size - 1
-    stretch = mix((total[low + length] - total[low]) * powers(_WORD_INVERSE, n)[low] + length.astype(np.uint64))
+    stretch = span_hashes(w.hashes, low, low + starts + size - 1)
     again = np.zeros(len(low), bool)
     again[1:] = (stretch[1:] == stretch[:-1]) & (text[low[1:]] == text[low[:-1]]) & (low[1:] == low[:-1] + starts[:-1])
     head = np.flatnonzero(~again)
@@ -170,3 +167,8 @@ def without_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
         F.collect_list(F.struct("at", "starts")).alias("spans"))
     return docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left").select(
         "doc_id", "text", "spans").mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string")
+
+
+def passage_report(docs: DataFrame, size: int = 35) -> DataFrame:
+    """Per document its number of words, how many went, and a digest of those that stay."""
+    return without_repeated_passages(docs, size).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,8 +19,11 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _WORD_BASE = 0xD6E8FEB86659FD93
 _WORD_INVERSE = pow(_WORD_BASE, -1, 1 << 64)
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[32, 9, 10, 11, 12, 13]] = True
+#: Everything in ASCII but letters, so that words come without punctuation and digits.
+NON_LETTERS = np.arange(256) < 128
+NON_LETTERS[65:91] = NON_LETTERS[97:123] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,7 +54,10 @@ def powers(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of consecutive texts: ``rows[i]:rows[i+1]`` are those of text ``first + i``."""
+    """Words of consecutive texts: ``rows[i]:rows[i+1]`` are those of text ``first + i``.
+
+    ``data`` holds the bytes of these texts, text ``i`` from ``offsets[i]`` on.
+    """
 
     first: int
     rows: np.ndarray
@@ -59,6 +65,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
     def __len__(self) -> int:
         return len(self.rows) - 1
@@ -77,10 +84,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of all texts, about a megabyte of text at a time; a longer text comes alone.
+def word_slices(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACES) -> Iterator[Words]:
+    """Words of all texts, a quarter of a megabyte of text at a time; a longer text comes alone.
 
-    ``lower`` hashes A-Z as a-z; other letters keep their case.
+    ``lower`` hashes A-Z as a-z; other letters keep their case. ``breaks`` marks the bytes that
+    separate words.
     """
     data, offsets = text_buffer(texts)
     table = _BYTE_LOWER if lower else _BYTE
@@ -88,7 +96,7 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + _SLICE_BYTES, "right")) - 1)
         part, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-        space = _SPACE[part]
+        space = breaks[part]
         before = np.concatenate(([True], space[:-1])) if len(part) else space
         after = np.concatenate((space[1:], [True])) if len(part) else space
         inner = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(part))]
@@ -100,15 +108,18 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         np.cumsum(table[part] * powers(_BASE, len(part)), out=total[1:])
         hashes = (total[ends] - total[starts]) * powers(_BASE_INVERSE, len(part) + 1)[starts]
         hashes = mix(hashes + (ends - starts).astype(np.uint64))
-        yield Words(i, np.searchsorted(starts, at), hashes, starts, ends, part)
+        yield Words(i, np.searchsorted(starts, at), hashes, starts, ends, part, at)
         i = j
 
 
+def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the values from ``start`` up to ``end`` (exclusive), for many spans at once."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(_WORD_BASE, len(hashes)), out=total[1:])
+    return mix((total[end] - total[start]) * powers(_WORD_INVERSE, len(hashes) + 1)[start] + (end - start).astype(np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive values; windows may cross texts, callers cut those."""
-    n = len(hashes)
-    if n < size:
-        return np.zeros(0, np.uint64)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * powers(_WORD_BASE, n), out=total[1:])
-    return mix((total[size:] - total[:-size]) * powers(_WORD_INVERSE, n - size + 1) + np.uint64(size))
+    start = np.arange(max(0, len(hashes) - size + 1))
+    return span_hashes(hashes, start, start + size)
