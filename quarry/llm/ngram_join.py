@@ -36,6 +36,11 @@ COMMON, MANY = 0.1, 1000
 BLOCK = 2000
 #: 64-bit words of a sketch.
 SKETCH = 32
+#: Segments are named by 48 bits, which keeps the largest shuffle small. A chance meeting costs a
+#: comparison and nothing else.
+NAME_BITS = np.uint64((1 << 48) - 1)
+#: 64-bit words of the filter that tells tasks whose members are asked for (4 MB at any input size).
+FILTER = 1 << 19
 
 
 def _most_different(size: int) -> int:
@@ -50,7 +55,7 @@ def _segments(band: int) -> tuple[int, int, int, int]:
     one missing member."""
     low, high = int(np.ceil(BAND**band)), int(np.ceil(BAND ** (band + 1))) - 1
     units = _most_different(high) + 1
-    units += 1 + units // 4
+    units += 1 + units // 5
     middle = (low + high) / 2
 
     def cost(loose: int) -> float:
@@ -110,7 +115,7 @@ def _entries_of(members: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray,
         full = what != 0
         where, what, worth = where[full], what[full], worth[full]
     place = np.uint64(band << 32) + where.astype(np.uint64)
-    return mix(what + mix(place + np.uint64(1))), worth, max(need, 1)
+    return mix(what + mix(place + np.uint64(1))) & NAME_BITS, worth, max(need, 1)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,20 +226,38 @@ def _likely_in_block(table: pa.Table) -> pa.Table:
     return pa.table({"name": both(left), "other": both(right)})
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
-        ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-        flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([batch["name"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["name", "members"])
+def _members(asked: np.ndarray):
+    """Name and members of the sets whose documents the filter lets through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["key"].to_numpy().view(np.uint64) % np.uint64(FILTER * 64)
+            through = asked[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)
+            sets = [s for s in shingle_sets(batch["text"].filter(pa.array(through.astype(bool)))) if len(s)]
+            ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_name(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["name", "members"])
+    return run
+
 
+def _alike(pairs: DataFrame, names: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``name, other`` whose sets are alike, compared member by member.
 
-def _alike(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs ``name, other`` whose sets are alike, compared member by member."""
+    Members are worked out anew from the texts, only where the filter says so, which saves
+    shuffling texts or keeping the members of all sets.
+    """
+    wanted = names.join(pairs.select("name").union(pairs.select("other")).distinct(), "name", "left_semi")
+    bit = F.pmod("key", F.lit(FILTER * 64))
+    words = wanted.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER * 64}) & 63 as int))")).alias("bits")).toArrow()
+    asked = np.zeros(FILTER, np.uint64)
+    asked[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    members = texts.select("key", "text").mapInArrow(_members(asked), "name long, members array<long>")
     other = members.select(F.col("name").alias("other"), F.col("members").alias("others"))
     common = F.size(F.array_intersect("members", "others"))
     return pairs.join(members, "name").join(other, "other").where(
-        100 * common >= PERCENT * (F.size("members") + F.size("others") - common)).select("name", "other")
+        100 * common >= PERCENT * (F.size("members") + F.size("others") - common)).select("name", "other").distinct()
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -257,16 +280,13 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     without n-grams), and how many links to different sets were followed."""
     texts = with_key(docs)
     sets = stored(texts.mapInArrow(_sets, "doc_id long, key long, size long, name long, sketch binary"))
-    names = sets.where("name is not null").groupBy("name").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    names = sets.where("name is not null").groupBy("name").agg(F.min("key").alias("key"))
+    names = stored(sets.drop("doc_id").join(names, ["name", "key"]).dropDuplicates(["name", "key"]))
     other = names.select(F.col("name").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
     met = stored(_candidates(texts))
     pairs = stored(met.join(names.drop("key"), "name").join(other, "other").mapInArrow(_likely, "name long, other long"))
 
-    wanted = names.join(met.select("name").union(met.select("other")).distinct(), "name", "left_semi").select("name", "key")
-    members = stored(texts.join(wanted, "key").dropDuplicates(["name"]).select("name", "text").mapInArrow(
-        _members, "name long, members array<long>"))
-    links = stored(_alike(pairs, members))
+    links = stored(_alike(pairs, names, texts))
     groups = connected(links)
 
     around = met.select(F.col("other").alias("centre"), "name").union(met.select("other", "other").distinct())
@@ -282,8 +302,8 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     asking = around.where("component != own and centre != name").select(*row, F.lit(True).alias("asks"), block.alias("i"), every.alias("j"))
     asked = around.where("centre != name").select(*row, F.lit(False).alias("asks"), block.alias("j"), every.alias("i"))
     more = asking.unionByName(asked).groupBy("centre", "i", "j").applyInArrow(_likely_in_block, "name long, other long")
-    more = more.select(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")).distinct()
-    links = stored(links.union(_alike(more, members)))
+    more = stored(more.select(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")).distinct())
+    links = stored(links.union(_alike(more, names, texts)))
     groups = connected(links)
 
     ends = links.select("name").union(links.select("other")).groupBy(F.col("name").alias("_name")).agg(F.count("*").alias("links"))
