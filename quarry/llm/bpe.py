@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from quarry.llm.words import word_slices
+from quarry.llm.words import SPACES, Words, word_slices
 
 #: Pieces that a Python worker remembers before it starts afresh, about 100 MB.
 REMEMBERED = 400_000
@@ -36,7 +36,10 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.joints: dict[int, bool] = {}
-        self.glue = " " if self.decode(self.encode("a") + self.encode("b")) == self.decode(self.encode("a")) + " " + self.decode(self.encode("b")) else ""
+        one, two = self.encode("a"), self.encode("b")
+        self.glue = " " if self.decode(one + two) == self.decode(one) + " " + self.decode(two) else ""
+        #: Whether white space around a text leaves no token.
+        self.trims = self.encode(" a\n") == self.encode("a") and not self.encode(" \n")
         self.forget()
 
     def forget(self) -> None:
@@ -74,14 +77,20 @@ def encoder(model: str) -> PieceEncoder:
     return _encoders[name]
 
 
-def _open_joints(own: PieceEncoder, w, text: np.ndarray) -> set[int]:
-    """Texts of a slice that hold a joint where pieces influence each other.
+def _open_joints(own: PieceEncoder, w: Words, text: np.ndarray) -> set[int]:
+    """Texts of a slice that hold a joint where pieces influence each other, or white space outside
+    all pieces that matters.
 
     A joint is known by the bytes around it: last of the left piece, first white space, first
     of the right piece. Each kind is tested once per worker.
     """
+    edges: set[int] = set()
+    if not own.trims:
+        outer = SPACES[np.append(w.data, 0)]
+        size = np.diff(w.offsets)
+        edges = set(np.flatnonzero((size > 0) & (outer[w.offsets[:-1]] | outer[w.offsets[1:] - 1])).tolist())
     if len(w.starts) < 2:
-        return set()
+        return edges
     inner = np.flatnonzero(text[1:] == text[:-1])
     left, right = w.ends[inner] - 1, w.starts[inner + 1]
     kind = w.data[left].astype(np.int64) << 16 | w.data[left + 1].astype(np.int64) << 8 | w.data[right]
@@ -93,7 +102,7 @@ def _open_joints(own: PieceEncoder, w, text: np.ndarray) -> set[int]:
             own.joints[name] = own.joins(
                 read(w.starts[i], w.ends[i]), read(w.ends[i], w.starts[i + 1]), read(w.starts[i + 1], w.ends[i + 1]))
         clean[k] = own.joints[name]
-    return set(text[inner[~clean[back]]].tolist())
+    return edges | set(text[inner[~clean[back]]].tolist())
 
 
 def encoded_texts(own: PieceEncoder, texts: pa.Array) -> Iterator[tuple[int, bytes, str]]:

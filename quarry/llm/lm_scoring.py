@@ -173,13 +173,13 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         rows.where("not held_out").select("text").mapInArrow(_counts, "is_run boolean, name long, n long")
         .groupBy("is_run", "name").agg(F.sum("n").alias("n")))
     words = counted.where("not is_run")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, texts = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("name") == _END, F.col("n"))), F.lit(0))).first()
     held = words.orderBy(F.desc("n"), "name").limit(HELD_WORDS).select("name", "n").toArrow()
     names = held["name"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(names)
     names = names[order] if len(names) else np.zeros(1, np.uint64)
     logs = np.log10(held["n"].to_numpy().astype(np.float64) + 1)[order] if held.num_rows else np.zeros(1)
-    end = float(logs[names == _END].sum())
     # A word is spelt out as often as new words turned up in training, or as words have no count here.
     counts = 10**logs - 1
     escape = max(distinct, total - counts.sum(), 1) / (total + distinct + 1)
@@ -198,6 +198,6 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0)) + (1 if total else 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + end + F.coalesce("logs", F.lit(0.0))
+        (F.col("base") + float(np.log10(texts + 1)) + F.coalesce("logs", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
         "score")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
+from quarry.llm.filters import bit_filter, lets_through
 from quarry.llm.frames import stored, with_key
 from quarry.llm.words import mix, window_hashes, word_slices
 
@@ -39,8 +40,6 @@ SKETCH = 32
 #: Segments are named by 48 bits, which keeps the largest shuffle small. A chance meeting costs a
 #: comparison and nothing else.
 NAME_BITS = np.uint64((1 << 48) - 1)
-#: 64-bit words of the filter that tells tasks whose members are asked for (4 MB at any input size).
-FILTER = 1 << 19
 
 
 def _most_different(size: int) -> int:
@@ -230,9 +229,8 @@ def _members(asked: np.ndarray):
     """Name and members of the sets whose documents the filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch["key"].to_numpy().view(np.uint64) % np.uint64(FILTER * 64)
-            through = asked[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)
-            sets = [s for s in shingle_sets(batch["text"].filter(pa.array(through.astype(bool)))) if len(s)]
+            through = pa.array(lets_through(asked, batch["key"].to_numpy()))
+            sets = [s for s in shingle_sets(batch["text"].filter(through)) if len(s)]
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -248,11 +246,7 @@ def _alike(pairs: DataFrame, names: DataFrame, texts: DataFrame) -> DataFrame:
     shuffling texts or keeping the members of all sets.
     """
     wanted = names.join(pairs.select("name").union(pairs.select("other")).distinct(), "name", "left_semi")
-    bit = F.pmod("key", F.lit(FILTER * 64))
-    words = wanted.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER * 64}) & 63 as int))")).alias("bits")).toArrow()
-    asked = np.zeros(FILTER, np.uint64)
-    asked[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    asked = bit_filter(wanted.select("key"))
     members = texts.select("key", "text").mapInArrow(_members(asked), "name long, members array<long>")
     other = members.select(F.col("name").alias("other"), F.col("members").alias("others"))
     common = F.size(F.array_intersect("members", "others"))

@@ -81,7 +81,8 @@ def _spans(text: Column, kind: str) -> Column:
         fields = [F.coalesce(end, start).alias("at"),
                   F.when(x["match"].isNotNull() & good, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out")]
         if kind in CONTEXT:
-            fields.append(F.coalesce(x["match"], F.lit("")).alias("before"))
+            passed = F.concat(state["before"], x["piece"], F.coalesce(x["match"], F.lit("")))
+            fields.append(F.right(passed, F.lit(REACH)).alias("before"))
         return F.struct(*fields)
 
     zero = [F.lit(0).alias("at"), empty.alias("out")]

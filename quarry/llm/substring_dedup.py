@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import stored
+from quarry.llm.filters import bit_filter, lets_through
+from quarry.llm.frames import stored, with_key
 from quarry.llm.words import Words, span_hashes, window_hashes, word_slices
 
 
@@ -83,33 +84,32 @@ def _seed_counts(size: int, seed: int):
 def _stretch_rows(size: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            keys = batch["key"].to_numpy()
             for w in word_slices(batch["text"]):
                 s = _stretches(w, size, seed)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[w.first + s["text"]], pa.int64()), pa.array(s["at"].astype(np.int32)),
+                    pa.array(keys[w.first + s["text"]]), pa.array(s["at"].astype(np.int32)),
                     pa.array(s["starts"].astype(np.int32)), pa.array(s["copies"].astype(np.int32)),
                     pa.array(s["seed"]), pa.array(s["stretch"])],
-                    ["doc_id", "at", "starts", "copies", "seed", "stretch"])
+                    ["key", "at", "starts", "copies", "seed", "stretch"])
     return run
 
 
-def _passages(size: int):
-    """Hash of every passage in the named stretches of each text."""
+def _passages(size: int, seed: int, asked: np.ndarray):
+    """Hash of every passage in the stretches whose seed the filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, spans = batch["doc_id"].to_numpy(zero_copy_only=False), batch["spans"]
+            keys = batch["key"].to_numpy()
             for w in word_slices(batch["text"]):
-                hashes = window_hashes(w.hashes, size).view(np.int64)
-                rows = [(i, x["at"], x["starts"]) for i in range(len(w)) for x in spans[w.first + i].as_py()]
-                if not rows:
-                    continue
-                text, at, starts = np.array(rows, np.int64).T
+                s = _stretches(w, size, seed)
+                through = lets_through(asked, s["seed"].astype(np.int64))
+                text, at, starts = (s[c][through] for c in ("text", "at", "starts"))
                 one = np.repeat(np.arange(len(at)), starts)
                 place = at[one] + np.arange(len(one)) - np.repeat(np.cumsum(starts) - starts, starts)
+                hashes = window_hashes(w.hashes, size).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[w.first + text[one]], pa.int64()), pa.array(place.astype(np.int32)),
-                    pa.array(hashes[w.rows[text[one]] + place])], ["doc_id", "at", "passage"])
+                    pa.array(keys[w.first + text[one]]), pa.array(place.astype(np.int32)),
+                    pa.array(hashes[w.rows[text[one]] + place])], ["key", "at", "passage"])
     return run
 
 
@@ -134,39 +134,39 @@ def _without(size: int):
 
 
 def repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
-    """Passages of ``size`` words that start anywhere else too: ``doc_id, at, starts``, that is
-    ``starts`` passages one after another from word ``at`` on."""
+    """Passages of ``size`` words that start anywhere else too: ``key, at, starts``, that is
+    ``starts`` passages one after another from word ``at`` on. ``docs`` has ``key`` and ``text``."""
     seed = max(1, -(-size // 4))
-    texts = docs.select("doc_id", "text")
     common = (
-        texts.select("text").mapInArrow(_seed_counts(size, seed), "seed long, n byte")
+        docs.select("text").mapInArrow(_seed_counts(size, seed), "seed long, n byte")
         .groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
     )
-    found = stored(texts.mapInArrow(
-        _stretch_rows(size, seed), "doc_id long, at int, starts int, copies int, seed long, stretch long",
+    found = stored(docs.select("key", "text").mapInArrow(
+        _stretch_rows(size, seed), "key long, at int, starts int, copies int, seed long, stretch long",
     ).join(common, "seed", "left_semi"))
-    like = stored(found.groupBy("seed", "stretch").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("doc_id", "at", (F.col("starts") / F.col("copies")).cast("int").alias("starts"))).alias("one")))
-    whole = found.join(like.where("n > 1").select("seed", "stretch"), ["seed", "stretch"], "left_semi")
-    edges = like.where("n = 1").select("seed").distinct()
-    compared = like.join(edges, "seed", "left_semi").select("one.*").groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "starts")).alias("spans"))
-    passages = stored(texts.join(compared, "doc_id").mapInArrow(_passages(size), "doc_id long, at int, passage long"))
+    like = stored(found.groupBy("seed", "stretch").agg(F.sum("copies").alias("n")))
+    whole = found.join(like.where("n > 1"), ["seed", "stretch"], "left_semi").select("key", "at", "starts")
+    # A stretch that stands alone can share passages only with another stretch of the same seed.
+    edges = like.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    passages = stored(docs.select("key", "text").mapInArrow(
+        _passages(size, seed, bit_filter(edges.select("seed"))), "key long, at int, passage long"))
     twice = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    single = passages.join(twice, "passage", "left_semi").select("doc_id", "at", F.lit(1).alias("starts"))
-    return whole.select("doc_id", "at", "starts").unionByName(single)
+    single = passages.join(twice, "passage", "left_semi").select("key", "at", F.lit(1).alias("starts"))
+    return whole.unionByName(single)
 
 
 def without_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     """Every document with the words that stay once all repeated passages are gone.
 
     Returns ``doc_id, n_words, n_removed, kept``. All occurrences go, the first one too. Texts
-    under ``size`` words, empty and null texts lose nothing.
+    under ``size`` words, empty and null texts lose nothing. A row repeated whole is a copy like
+    any other.
     """
-    spans = repeated_passages(docs, size).groupBy(F.col("doc_id").alias("_doc")).agg(
+    texts = with_key(docs)
+    spans = repeated_passages(texts, size).distinct().groupBy(F.col("key").alias("_key")).agg(
         F.collect_list(F.struct("at", "starts")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left").select(
-        "doc_id", "text", "spans").mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(spans, F.col("key") == F.col("_key"), "left").select("doc_id", "text", "spans").mapInArrow(
+        _without(size), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def passage_report(docs: DataFrame, size: int = 35) -> DataFrame:
