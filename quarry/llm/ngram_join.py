@@ -8,8 +8,9 @@ there. A segment may allow one missing member: then it is entered whole and once
 its members, and counts for two. The cheapest mix is chosen for each band.
 
 A set that meets others in fewer segments than a partner would need is dropped. The rest are
-compared exactly, first with the set of the same segment that meets most others. Sets that this
-leaves unconnected are then compared with all that met the same one, in blocks of limited size.
+compared exactly. Of the sets in each segment, the one that meets most others is the centre, and
+every set is first compared with the centre it meets most often. Sets that this leaves unconnected
+to a centre are then compared with all that met the same centre, in blocks of limited size.
 Documents with equal sets count as one set throughout.
 """
 
@@ -206,7 +207,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             differing = _differ(_words_of_sketches(batch["sketch"]), _words_of_sketches(batch["other_sketch"]))
             good = _may_be_alike(batch["size"].to_numpy(), batch["other_size"].to_numpy(), differing)
-            yield batch.select(["name", "other"]).filter(pa.array(good))
+            yield batch.select(["name", "other", "shared"]).filter(pa.array(good))
 
 
 def _likely_in_block(table: pa.Table) -> pa.Table:
@@ -232,7 +233,7 @@ def _members(asked: np.ndarray):
             through = pa.array(lets_through(asked, batch["key"].to_numpy()))
             sets = [s for s in shingle_sets(batch["text"].filter(through)) if len(s)]
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+            flat = np.concatenate(sets).astype(np.uint32).view(np.int32) if sets else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_name(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                 ["name", "members"])
@@ -242,20 +243,22 @@ def _members(asked: np.ndarray):
 def _alike(pairs: DataFrame, names: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``name, other`` whose sets are alike, compared member by member.
 
-    Members are worked out anew from the texts, only where the filter says so, which saves
-    shuffling texts or keeping the members of all sets.
+    Members are worked out anew from the texts, only where a filter says so, which saves
+    shuffling texts or keeping the members of all sets. Half of each hash is enough here: two
+    members of one pair hardly ever share it.
     """
-    wanted = names.join(pairs.select("name").union(pairs.select("other")).distinct(), "name", "left_semi")
-    asked = bit_filter(wanted.select("key"))
-    members = texts.select("key", "text").mapInArrow(_members(asked), "name long, members array<long>")
-    other = members.select(F.col("name").alias("other"), F.col("members").alias("others"))
+    def members(side: str, column: str) -> DataFrame:
+        wanted = names.join(pairs.select(F.col(side).alias("name")).distinct(), "name", "left_semi")
+        return texts.select("key", "text").mapInArrow(
+            _members(bit_filter(wanted.select("key"))), f"{side} long, {column} array<int>")
     common = F.size(F.array_intersect("members", "others"))
-    return pairs.join(members, "name").join(other, "other").where(
+    return pairs.join(members("name", "members"), "name").join(members("other", "others"), "other").where(
         100 * common >= PERCENT * (F.size("members") + F.size("others") - common)).select("name", "other").distinct()
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Per segment that several sets share, each of them with the one that meets most others."""
+    """Per segment that several sets share, each of them with the one that meets most others, and
+    in how many segments it does so."""
     entries = texts.select("text").mapInArrow(_entries, "segment long, name long, rule long")
     shared = stored(entries.repartition("segment").sortWithinPartitions("segment", "name").mapInArrow(
         _shared, "segment long, name long, rule long"))
@@ -266,7 +269,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     centre = met.groupBy("segment").agg(F.max("n").alias("most"))
     met = met.join(centre, "segment")
     centre = met.where("n = most").groupBy("segment").agg(F.min("name").alias("other"))
-    return met.select("segment", "name").join(centre, "segment").where("name != other").select("name", "other").distinct()
+    return met.select("segment", "name").join(centre, "segment").where("name != other").groupBy("name", "other").agg(F.count("*").alias("shared"))
 
 
 def grouped_documents(docs: DataFrame) -> DataFrame:
@@ -278,7 +281,8 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     names = stored(sets.drop("doc_id").join(names, ["name", "key"]).dropDuplicates(["name", "key"]))
     other = names.select(F.col("name").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
     met = stored(_candidates(texts))
-    pairs = stored(met.join(names.drop("key"), "name").join(other, "other").mapInArrow(_likely, "name long, other long"))
+    pairs = stored(met.join(names.drop("key"), "name").join(other, "other").mapInArrow(
+        _likely, "name long, other long, shared long").groupBy("name").agg(F.max_by("other", "shared").alias("other")))
 
     links = stored(_alike(pairs, names, texts))
     groups = connected(links)
@@ -294,7 +298,7 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     block, every = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     row = ("centre", "name", "component", "size", "sketch")
     asking = around.where("component != own and centre != name").select(*row, F.lit(True).alias("asks"), block.alias("i"), every.alias("j"))
-    asked = around.where("centre != name").select(*row, F.lit(False).alias("asks"), block.alias("j"), every.alias("i"))
+    asked = around.select(*row, F.lit(False).alias("asks"), block.alias("j"), every.alias("i"))
     more = asking.unionByName(asked).groupBy("centre", "i", "j").applyInArrow(_likely_in_block, "name long, other long")
     more = stored(more.select(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")).distinct())
     links = stored(links.union(_alike(more, names, texts)))
