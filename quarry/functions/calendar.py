@@ -96,3 +96,8 @@ def level_rank(c, levels) -> Column:
 def same_flag(a, b) -> Column:
     """1 if both values are equal, else 0; NULL if either is missing."""
     return (as_col(a) == as_col(b)).cast("int")
+
+
+def whole_hour(c) -> Column:
+    """A wall-clock time cut down to its hour, still without a time zone."""
+    return F.to_timestamp_ntz(F.concat(F.substring(as_col(c).cast("string"), 1, 13), F.lit(":00:00")))

@@ -89,6 +89,6 @@ def parse_release(c) -> tuple[Column, Column]:
         month_name != F.lit(""),
         F.try_to_date(F.concat_ws("-", year, month_no.cast("string"), day), "y-M-d"),
     )
-    country = F.regexp_extract(c, r"\(([^()]*)\)[^()]*$", 1)
-    has_parens = c.rlike(r"\([^()]*\)[^()]*$")
+    country = F.regexp_extract(c, r"(?s)^.*\(([^()]*)\)", 1)
+    has_parens = c.rlike(r"\([^()]*\)")
     return date, F.when(has_parens, country)

@@ -127,7 +127,10 @@ def drop_missing(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def coerce_integers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Truncate numbers toward zero into bigint; values that cannot be read become NULL."""
-    return df.withColumns({c: F.col(c).try_cast("double").try_cast("bigint") for c in cols})
+    whole = {"tinyint", "smallint", "int", "bigint"}
+    kinds = dict(df.dtypes)
+    return df.withColumns({
+        c: F.col(c).cast("bigint") if kinds[c] in whole else F.col(c).try_cast("double").try_cast("bigint") for c in cols})
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import (
     DAY_PARTS, SEASONS, WEEKDAYS, age_in, calendar_date, clock_text, day_text, grouped_number,
@@ -23,6 +24,7 @@ from quarry.operators.sets import union_all
 from quarry.operators.stats import approx_quantiles
 from quarry.session import job_dir
 from quarry.sources import read_table, write_snapshot
+from quarry.sources.schemas import SCHEMAS
 from quarry.sources.sinks import latest_version
 from quarry.sources.tables import table_path
 
@@ -56,7 +58,7 @@ def to_ride_layout(df: DataFrame, headers: Sequence[str]) -> DataFrame:
     renamed = df.select(*[F.col(h).alias(c) for h, c in zip(headers, RIDE_COLUMNS)])
     return renamed.withColumns({
         "tripduration": grouped_number("tripduration"),
-        "birthyear": F.col("birthyear").cast("int"),
+        "birthyear": F.col("birthyear").try_cast("int"),
     }).select(*[F.col(c).cast(MERGED_TYPES[c]).alias(c) for c in RIDE_COLUMNS])
 
 
@@ -66,19 +68,24 @@ def layouts(spark: SparkSession, base_dir: str) -> list[DataFrame]:
     return [q134, q2]
 
 
-def check_layouts(frames: Sequence[DataFrame]) -> None:
-    """Refuse to stack layouts whose columns or types differ, instead of coercing silently."""
-    want = [(c, MERGED_TYPES[c]) for c in RIDE_COLUMNS]
-    for df in frames:
-        got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        if got != want:
-            raise ValueError(f"ride layout mismatch: {got} != {want}")
+def check_stored_layout(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Refuse a table whose stored columns do not fit its ride layout. Read with the declared
+    schema, a renamed column would only turn up as missing values."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(base_dir, name)).schema.fields}
+    wrong = [f.name for f in SCHEMAS[name].fields if not _fits(stored.get(f.name), f.dataType)]
+    if wrong:
+        raise ValueError(f"{name} does not have the ride layout: missing or of another type: {', '.join(wrong)}")
+
+
+def _fits(stored: T.DataType | None, declared: T.DataType) -> bool:
+    return stored == declared or any(
+        isinstance(stored, kind) and isinstance(declared, kind) for kind in (T.NumericType, (T.TimestampType, T.TimestampNTZType)))
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    frames = layouts(spark, base_dir)
-    check_layouts(frames)
-    return union_all(frames)
+    for name in SOURCES:
+        check_stored_layout(spark, base_dir, name)
+    return union_all(layouts(spark, base_dir))
 
 
 def merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,8 +177,11 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the merged rides and store the table every rider comparison reads."""
-    path = write_snapshot(cleaned(spark, base_dir), f"{job_dir(spark, 'trips_clean', base_dir)}/rides")
+    """Clean the merged rides and store the table every rider comparison reads. What cleaning had
+    to deal with (repeated ids, early births, matching durations) is counted and stored beside it."""
+    home = job_dir(spark, "trips_clean", base_dir)
+    write_snapshot(audit(spark, base_dir), f"{home}/counts")
+    path = write_snapshot(cleaned(spark, base_dir), f"{home}/rides")
     return spark.read.parquet(path)
 
 
@@ -448,8 +458,8 @@ def quarter_append(spark: SparkSession, base_dir: str, order: Sequence[str] = SO
         manifest = f"{home}/manifest/{source}"
         if latest_version(spark, manifest) is not None:
             continue
+        check_stored_layout(spark, base_dir, source)
         rows = to_ride_layout(read_table(spark, base_dir, source), LAYOUT_HEADERS[source])
-        check_layouts([rows])
         path = write_snapshot(rows, f"{home}/rides/{source}")
         entry = spark.createDataFrame([(source, path)], "source string, path string")
         write_snapshot(entry.coalesce(1), manifest)

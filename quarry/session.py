@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 _ROOT_SUBDIR = "quarry"
 
+PARTITION_BYTES = 256 << 20
+
 # Session settings the jobs are planned for on a large cluster. Adaptive execution re-plans
 # at every shuffle: it merges small shuffle partitions, turns a join side into a broadcast
 # only once its measured size is under the broadcast threshold, and splits a partition that
@@ -56,14 +58,25 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/" + _ROOT_SUBDIR
 
 
-def apply_scale_settings(spark: SparkSession) -> None:
+def shuffle_partitions(input_bytes: int) -> int:
+    """With how many partitions shuffles of an input of this size should start."""
+    return max(200, -(-input_bytes // PARTITION_BYTES))
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int | None = None) -> None:
     """Apply ``SCALE_SETTINGS`` to a new session, keeping any the application was started with.
 
+    Adaptive execution merges shuffle partitions but never adds any, so for large inputs pass
+    their size: shuffles then start with a partition for every 256 MB, 200 at least.
+
     Call it right after building the session; settings passed to spark-submit, the builder
     or the defaults file win.
     """
     given = {k for k, _ in spark.sparkContext.getConf().getAll()}
-    for key, value in SCALE_SETTINGS.items():
+    settings = dict(SCALE_SETTINGS)
+    if input_bytes is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(input_bytes))
+    for key, value in settings.items():
         if key not in given:
             spark.conf.set(key, value)
 

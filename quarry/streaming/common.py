@@ -22,11 +22,13 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
     batch's work and state update a fixed size.
 
     A table stored as a folder is streamed as that folder; a table stored as a single file is
-    streamed from its parent folder restricted to that file name.
+    streamed from its parent folder restricted to that file name. Files count however old they
+    are: by default Spark skips those a week older than the newest it has seen.
     """
     schema = schema or SCHEMAS[name]
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     fs, hpath = _fs_and_path(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)

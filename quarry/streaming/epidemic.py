@@ -42,22 +42,21 @@ def _running_totals(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(redone)
 
 
-def vaccination_stream(spark: SparkSession, base_dir: str, late_delivery: str = "7 days") -> DataFrame:
+def vaccination_stream(spark: SparkSession, base_dir: str, late_delivery: str | None = None) -> DataFrame:
     """Keep per-location running vaccination totals current as daily reports stream in.
 
-    Exact repeated rows are dropped by a streaming deduplication whose state is kept for
-    ``late_delivery`` past the newest delivery time (an exact repeat carries the same
-    delivery time). Per-day sums are a streaming aggregation in update mode; each batch
-    rewrites the running totals of only the locations it touched, so a late row updates its
+    Exact repeated rows are dropped by a streaming deduplication that remembers every row, so
+    deliveries count in whatever order their files arrive. Where they are known to arrive in
+    order, ``late_delivery`` (such as ``"7 days"``) bounds that memory; anything later is lost.
+    Per-day sums are a streaming aggregation in update mode; each batch rewrites the running totals of only the locations it touched, so a late row updates its
     day and every later day of its location.
     """
-    home = job_dir(spark, "epidemic_vaccination_stream", base_dir, late_delivery)
+    home = job_dir(spark, "epidemic_vaccination_stream", base_dir, late_delivery or "")
     rows = table_stream(spark, base_dir, "epi_vaccinations")
-    cols = rows.columns
+    if late_delivery:
+        rows = rows.withColumn("__delivered", event_time("loaded_at")).withWatermark("__delivered", late_delivery)
     per_day = (
-        rows.withColumn("__delivered", event_time("loaded_at"))
-        .withWatermark("__delivered", late_delivery)
-        .dropDuplicates([*cols, "__delivered"])
+        rows.dropDuplicates(rows.columns)
         .groupBy("location", "date")
         .agg(F.sum(lenient_int("new_vaccinations")).alias("vaccinations"))
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.trips.queries import Q2_HEADERS, RIDE_COLUMNS, clean_rides, quarantined, to_ride_layout
+from quarry.plans.trips.queries import Q2_HEADERS, RIDE_COLUMNS, SOURCES, check_stored_layout, clean_rides, quarantined, to_ride_layout
+from quarry.functions.calendar import whole_hour
 from quarry.session import job_dir
 from quarry.sources import read_snapshot
 from quarry.streaming.common import run_until_caught_up, table_stream, upsert_into
@@ -13,6 +14,8 @@ from quarry.streaming.common import run_until_caught_up, table_stream, upsert_in
 
 def ride_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both file layouts as one stream of rides in the merged layout."""
+    for name in SOURCES:
+        check_stored_layout(spark, base_dir, name)
     q134 = to_ride_layout(table_stream(spark, base_dir, "bike_trips"), RIDE_COLUMNS)
     q2 = to_ride_layout(table_stream(spark, base_dir, "bike_trips_q2"), Q2_HEADERS)
     return q134.unionByName(q2)
@@ -55,7 +58,7 @@ def station_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = (
         ride_stream(spark, base_dir)
         .dropDuplicates(["trip_id"])
-        .groupBy("from_station_id", F.date_trunc("hour", "start_time").alias("hour_start"))
+        .groupBy("from_station_id", whole_hour("start_time").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("rides"),
             F.count_if(F.col("usertype") == F.lit("Subscriber")).alias("member_rides"),
