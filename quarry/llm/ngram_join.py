@@ -36,8 +36,9 @@ BAND = 1.5
 COMMON, MANY = 0.1, 1000
 #: Sets compared with each other in one task at a time.
 BLOCK = 2000
-#: 64-bit words of a sketch.
-SKETCH = 32
+#: Fewest and most 64-bit words of a sketch. It has a bit per member or more, up to sets of 131,072
+#: members; larger ones are told apart less well before they are compared exactly.
+SKETCH, LONGEST_SKETCH = 32, 2048
 #: Segments are named by 48 bits, which keeps the largest shuffle small. A chance meeting costs a
 #: comparison and nothing else.
 NAME_BITS = np.uint64((1 << 48) - 1)
@@ -118,16 +119,22 @@ def _entries_of(members: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray,
     return mix(what + mix(place + np.uint64(1))) & NAME_BITS, worth, max(need, 1)
 
 
+def _sketch(members: np.ndarray) -> bytes:
+    """Bits that members turn by their hash: two sketches differ in no more bits than the sets
+    differ in members. Longer sketches can be folded to the length of shorter ones."""
+    bits = min(max(SKETCH * 64, 1 << len(members).bit_length()), LONGEST_SKETCH * 64)
+    turned = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(turned.astype(np.uint8)).tobytes()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, name and sketch of each document's set. The sketch has one bit per hash value, turned
-    once by each member: two sketches differ in no more bits than the sets differ in members."""
+    """Size, name and sketch of each document's set."""
     for batch in batches:
         sizes, names, sketches = [], [], []
         for members in shingle_sets(batch["text"]):
             sizes.append(len(members))
             names.append(_name(members) if len(members) else None)
-            bits = np.bincount((members & np.uint64(SKETCH * 64 - 1)).astype(np.int64), minlength=SKETCH * 64) & 1
-            sketches.append(np.packbits(bits.astype(np.uint8)).tobytes())
+            sketches.append(_sketch(members))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.binary())],
             ["doc_id", "key", "size", "name", "sketch"])
@@ -197,15 +204,32 @@ def _may_be_alike(size_a, size_b, differing) -> np.ndarray:
     return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
 
 
-def _words_of_sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH)
+def _lengths(sketches: np.ndarray) -> np.ndarray:
+    """64-bit words of each sketch."""
+    return np.array([len(s) // 8 for s in sketches], np.int64)
+
+
+def _folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches of ``words`` words or more, all brought to that length."""
+    out = np.zeros((len(sketches), words), np.uint64)
+    lengths = _lengths(sketches)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        parts = np.frombuffer(b"".join(sketches[at]), np.uint64).reshape(len(at), -1, words)
+        out[at] = np.bitwise_xor.reduce(parts, axis=1)
+    return out
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches do not rule them out."""
     for batch in batches:
         if batch.num_rows:
-            differing = _differ(_words_of_sketches(batch["sketch"]), _words_of_sketches(batch["other_sketch"]))
+            one, other = (batch[c].to_numpy(zero_copy_only=False) for c in ("sketch", "other_sketch"))
+            shorter = np.minimum(_lengths(one), _lengths(other))
+            differing = np.zeros(len(one), np.int64)
+            for words in np.unique(shorter):
+                at = np.flatnonzero(shorter == words)
+                differing[at] = _differ(_folded(one[at], words), _folded(other[at], words))
             good = _may_be_alike(batch["size"].to_numpy(), batch["other_size"].to_numpy(), differing)
             yield batch.select(["name", "other", "shared"]).filter(pa.array(good))
 
@@ -213,15 +237,22 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely_in_block(table: pa.Table) -> pa.Table:
     """Pairs of a block that are not connected yet and that their sketches do not rule out."""
     names, groups, sizes = (table[c].to_numpy() for c in ("name", "component", "size"))
-    sketches = _words_of_sketches(table["sketch"])
+    sketches = table["sketch"].to_numpy()
+    lengths = _lengths(sketches)
+    rows = {words: np.flatnonzero(lengths >= words) for words in np.unique(lengths)}
+    folded = {words: _folded(sketches[at], words) for words, at in rows.items()}
     asks = table["asks"].to_numpy(zero_copy_only=False)
     targets = np.flatnonzero(~asks)
     left, right = [], []
     for i in np.flatnonzero(asks):
-        at = targets[groups[targets] != groups[i]]
-        at = at[_may_be_alike(sizes[i], sizes[at], _differ(sketches[i], sketches[at]))]
-        left.append(np.full(len(at), names[i]))
-        right.append(names[at])
+        near = targets[(groups[targets] != groups[i]) & _may_be_alike(sizes[i], sizes[targets], abs(sizes[targets] - sizes[i]))]
+        shorter = np.minimum(lengths[near], lengths[i])
+        for words in np.unique(shorter):
+            at = near[shorter == words]
+            own, others = (folded[words][np.searchsorted(rows[words], x)] for x in (i, at))
+            at = at[_may_be_alike(sizes[i], sizes[at], _differ(own, others))]
+            left.append(np.full(len(at), names[i]))
+            right.append(names[at])
     both = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
     return pa.table({"name": both(left), "other": both(right)})
 
