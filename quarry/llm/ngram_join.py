@@ -36,9 +36,9 @@ BAND = 1.5
 COMMON, MANY = 0.1, 1000
 #: Sets compared with each other in one task at a time.
 BLOCK = 2000
-#: Fewest and most 64-bit words of a sketch. It has a bit per member or more, up to sets of 131,072
-#: members; larger ones are told apart less well before they are compared exactly.
-SKETCH, LONGEST_SKETCH = 32, 2048
+#: Fewest and most 64-bit words of a sketch. It has a bit for every two members or more, up to sets of
+#: 65,536 members; larger ones are told apart less well before they are compared exactly.
+SKETCH, LONGEST_SKETCH = 32, 512
 #: Segments are named by 48 bits, which keeps the largest shuffle small. A chance meeting costs a
 #: comparison and nothing else.
 NAME_BITS = np.uint64((1 << 48) - 1)
@@ -122,7 +122,7 @@ def _entries_of(members: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray,
 def _sketch(members: np.ndarray) -> bytes:
     """Bits that members turn by their hash: two sketches differ in no more bits than the sets
     differ in members. Longer sketches can be folded to the length of shorter ones."""
-    bits = min(max(SKETCH * 64, 1 << len(members).bit_length()), LONGEST_SKETCH * 64)
+    bits = min(max(SKETCH * 64, 1 << len(members).bit_length() >> 1), LONGEST_SKETCH * 64)
     turned = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(turned.astype(np.uint8)).tobytes()
 
