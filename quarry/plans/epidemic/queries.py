@@ -238,7 +238,7 @@ def totals_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     The panel holds one row per (location, date), so the window over a location sorts its
     days, however many raw reports it had.
     """
-    panel = latest_panel(deaths(spark, base_dir), vaccinations(spark, base_dir))
+    panel = latest_per_key(deaths(spark, base_dir), KEY, "loaded_at")
     running = running_sum(F.coalesce(F.col("new_cases"), F.lit(0)), ["location"], "date")
     rows = panel.select("location", "date", "total_cases", running.alias("running_new"))
     checked = F.col("total_cases").isNotNull()
