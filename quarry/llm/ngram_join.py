@@ -293,14 +293,16 @@ def _candidates(texts: DataFrame) -> DataFrame:
     entries = texts.select("text").mapInArrow(_entries, "segment long, name long, rule long")
     shared = stored(entries.repartition("segment").sortWithinPartitions("segment", "name").mapInArrow(
         _shared, "segment long, name long, rule long"))
-    rule = F.shiftright("rule", 2)
-    enough = shared.groupBy("name", rule.alias("need")).agg(F.sum(F.col("rule").bitwiseAND(3)).alias("n")).where(
-        F.col("n") >= F.col("need").bitwiseAND((1 << 30) - 1)).groupBy("name").agg(F.sum("n").alias("n"))
+    # A set is entered in one band or in two neighbouring ones, so one of an even and one of an odd number.
+    band, need, worth = F.shiftright("rule", 32), F.shiftright("rule", 2).bitwiseAND((1 << 30) - 1), F.col("rule").bitwiseAND(3)
+    in_band = [(F.sum(F.when(band % 2 == odd, worth)), F.max(F.when(band % 2 == odd, need))) for odd in (0, 1)]
+    n = sum(F.when(found >= least, found).otherwise(0) for found, least in in_band)
+    enough = shared.groupBy("name").agg(n.alias("n")).where("n > 0")
     met = shared.select("segment", "name").join(enough, "name")
-    centre = met.groupBy("segment").agg(F.max("n").alias("most"))
-    met = met.join(centre, "segment")
-    centre = met.where("n = most").groupBy("segment").agg(F.min("name").alias("other"))
-    return met.select("segment", "name").join(centre, "segment").where("name != other").groupBy("name", "other").agg(F.count("*").alias("shared"))
+    # Equal numbers are told apart by the name, so that a repeated task finds the same centre.
+    rank = F.shiftleft(F.least("n", F.lit((1 << 23) - 1)), 40).bitwiseOR(F.col("name").bitwiseAND((1 << 40) - 1))
+    centre = met.groupBy("segment").agg(F.max_by("name", rank).alias("other"))
+    return met.join(centre, "segment").where("name != other").groupBy("name", "other").agg(F.count("*").alias("shared"))
 
 
 def grouped_documents(docs: DataFrame) -> DataFrame:
@@ -321,16 +323,16 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     around = met.select(F.col("other").alias("centre"), "name").union(met.select("other", "other").distinct())
     group = F.coalesce("component", "name")
     around = around.join(groups, F.col("name") == F.col("node"), "left").select("centre", "name", group.alias("component"))
-    own = around.where("centre = name").select("centre", F.col("component").alias("own"))
     blocks = around.groupBy("centre").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low < high").select("centre", "blocks")
-    around = around.join(blocks, "centre").join(own, "centre").join(names.drop("key"), "name")
-    block, every = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    row = ("centre", "name", "component", "size", "sketch")
-    asking = around.where("component != own and centre != name").select(*row, F.lit(True).alias("asks"), block.alias("i"), every.alias("j"))
-    asked = around.select(*row, F.lit(False).alias("asks"), block.alias("j"), every.alias("i"))
-    more = asking.unionByName(asked).groupBy("centre", "i", "j").applyInArrow(_likely_in_block, "name long, other long")
+        F.max(F.when(F.col("centre") == F.col("name"), F.col("component"))).alias("own")).where("low < high")
+    around = stored(around.join(blocks, "centre").select("centre", "name", "component", "own", "blocks"))
+    block, every = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    asked = F.transform(every, lambda i: F.struct(F.lit(False).alias("asks"), i.alias("i"), block.alias("j")))
+    asking = F.transform(every, lambda j: F.struct(F.lit(True).alias("asks"), block.alias("i"), j.alias("j")))
+    places = F.when(F.col("component") != F.col("own"), F.concat(asked, asking)).otherwise(asked)
+    around = around.join(names.drop("key"), "name").select("centre", "name", "component", "size", "sketch", F.inline(places))
+    more = around.groupBy("centre", "i", "j").applyInArrow(_likely_in_block, "name long, other long")
     more = stored(more.select(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")).distinct())
     links = stored(links.union(_alike(more, names, texts)))
     groups = connected(links)
