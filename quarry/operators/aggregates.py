@@ -42,8 +42,12 @@ def mean_half_up(value, digits: int = 2) -> Column:
     and never by the last bits of a floating-point mean.
     """
     v = as_col(value).cast("decimal(38,0)")
-    s = F.sum(v)
-    n = F.count(v).cast("decimal(38,0)")
+    return _ratio_half_up(F.sum(v), F.count(v), digits)
+
+
+def _ratio_half_up(s: Column, n: Column, digits: int = 2) -> Column:
+    """An exact sum over a count, rounded as ``mean_half_up`` says."""
+    n = n.cast("decimal(38,0)")
     scale = 10**digits
     num = F.abs(s) * F.lit(2 * scale) + n
     den = n * F.lit(2)
@@ -55,22 +59,29 @@ def mean_half_up(value, digits: int = 2) -> Column:
 def compare_to_overall(
     df: DataFrame,
     by: Sequence[str],
-    measures: Mapping[str, Column],
-    overall: Mapping[str, Column],
-    having: Column | None = None,
+    value: Column,
+    names: tuple[str, str],
+    having: Column,
+    measures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per-group measures beside the same measures over the whole table.
+    """Per group the ``measures``, the mean of an integer ``value`` and its mean over the whole table.
 
-    The overall values cover every row, including groups that ``having`` removes; they are
-    computed once as a scalar subquery and attached to every output row.
+    ``names`` are those of the two means, both rounded as ``mean_half_up`` does. The overall mean
+    covers every row, including those of groups that ``having`` removes. It is totalled from the
+    exact sums and counts of the groups, so ``df`` is read and prepared once, and the task that
+    totals them gets one row per group.
     """
-    grouped = df.groupBy(*by).agg(*[m.alias(n) for n, m in measures.items()], *(
-        [having.alias("__keep")] if having is not None else []
-    ))
-    if having is not None:
-        grouped = grouped.where(F.col("__keep")).drop("__keep")
-    totals = df.agg(*[m.alias(n) for n, m in overall.items()])
-    return grouped.withColumns({n: totals.select(n).scalar() for n in overall})
+    v, measures = value.cast("decimal(38,0)"), measures or {}
+    grouped = df.groupBy(*by).agg(
+        *[m.alias(n) for n, m in measures.items()], F.sum(v).alias("__sum"), F.count(v).alias("__n"), having.alias("__keep"))
+    every_group = Window.partitionBy()
+    totals = grouped.select(
+        "*", F.sum("__sum").over(every_group).alias("__all_sum"), F.sum("__n").over(every_group).alias("__all_n"))
+    return totals.where("__keep").select(
+        *by, *measures,
+        _ratio_half_up(F.col("__sum"), F.col("__n")).alias(names[0]),
+        _ratio_half_up(F.col("__all_sum"), F.col("__all_n")).alias(names[1]),
+    )
 
 
 def summary_with_modes(
@@ -241,8 +252,9 @@ def running_total(df: DataFrame, value: Column, by: Sequence[str], order_col: st
 
 
 def pivot_table(df: DataFrame, rows: Sequence[str], column: Column, values: Sequence, value: Column,
-                measure, names: Sequence[str]) -> DataFrame:
-    """Cross-tabulate ``measure`` of ``value`` by ``rows`` and listed values of ``column``.
+                measure, names: Sequence[str], beside: Mapping[str, Column] | None = None) -> DataFrame:
+    """Cross-tabulate ``measure`` of ``value`` by ``rows`` and listed values of ``column``, with
+    the aggregates ``beside`` of each row's group after them.
 
     Each listed value becomes one conditional aggregate in a single grouped pass, so no job
     runs to discover the values and the pivot shares its scan and shuffle with other
@@ -250,7 +262,7 @@ def pivot_table(df: DataFrame, rows: Sequence[str], column: Column, values: Sequ
     """
     return df.groupBy(*rows).agg(*[
         measure(F.when(column == F.lit(v), value)).alias(n) for v, n in zip(values, names)
-    ])
+    ], *[m.alias(n) for n, m in (beside or {}).items()])
 
 
 def slice_rows(df: DataFrame, selections: Mapping[str, Sequence] | None = None, ranges: Mapping[str, tuple] | None = None) -> DataFrame:

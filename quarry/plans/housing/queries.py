@@ -232,10 +232,9 @@ def parcel_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _by_use_city(df: DataFrame) -> DataFrame:
     return compare_to_overall(
-        df, ["LandUse", "PropertyCity"],
-        measures={"Count": F.count(F.lit(1)), "SpecificAverageSalePrice": mean_half_up("SalePrice")},
-        overall={"OverallAverageSalePrice": mean_half_up("SalePrice")},
-        having=F.count("LandUse") > 10,
+        df, ["LandUse", "PropertyCity"], F.col("SalePrice"),
+        ("SpecificAverageSalePrice", "OverallAverageSalePrice"),
+        having=F.count("LandUse") > 10, measures={"Count": F.count(F.lit(1))},
     ).orderBy(F.col("SpecificAverageSalePrice").desc_nulls_last(), "LandUse", "PropertyCity")
 
 
@@ -246,22 +245,18 @@ def price_by_use_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def premium_by_use_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of SalePrice - TotalValue per (LandUse, PropertyCity), beside the overall mean."""
-    diff = F.col("SalePrice") - F.col("TotalValue")
     return compare_to_overall(
-        cleaned(spark, base_dir), ["LandUse", "PropertyCity"],
-        measures={"Count": F.count(F.lit(1)), "SpecificAverageSalePriceDifference": mean_half_up(diff)},
-        overall={"OverallAverageSalePriceDifference": mean_half_up(diff)},
-        having=F.count("LandUse") > 10,
+        cleaned(spark, base_dir), ["LandUse", "PropertyCity"], F.col("SalePrice") - F.col("TotalValue"),
+        ("SpecificAverageSalePriceDifference", "OverallAverageSalePriceDifference"),
+        having=F.count("LandUse") > 10, measures={"Count": F.count(F.lit(1))},
     ).orderBy(F.col("SpecificAverageSalePriceDifference").desc_nulls_last(), "LandUse", "PropertyCity")
 
 
 def price_by_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale price per (Bedrooms, FullBath, HalfBath) with at least 5 rows, beside the overall mean."""
     return compare_to_overall(
-        cleaned(spark, base_dir), ["Bedrooms", "FullBath", "HalfBath"],
-        measures={"SpecificAverageSalePrice": mean_half_up("SalePrice")},
-        overall={"OverallAverageSalePrice": mean_half_up("SalePrice")},
-        having=F.count(F.lit(1)) >= 5,
+        cleaned(spark, base_dir), ["Bedrooms", "FullBath", "HalfBath"], F.col("SalePrice"),
+        ("SpecificAverageSalePrice", "OverallAverageSalePrice"), having=F.count(F.lit(1)) >= 5,
     ).orderBy(F.col("SpecificAverageSalePrice").desc_nulls_last(), "Bedrooms", "FullBath", "HalfBath")
 
 
@@ -270,14 +265,9 @@ PIVOT_YEARS = (2013, 2014, 2015, 2016)
 
 def price_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale price by LandUse (rows) and sale year 2013-2016 (columns), with the sale count."""
-    df = cleaned(spark, base_dir)
     year = F.year("SaleDate")
-    table = pivot_table(df, ["LandUse"], year, PIVOT_YEARS, F.col("SalePrice"), mean_half_up,
-                        [f"y{y}" for y in PIVOT_YEARS])
-    counts = df.groupBy("LandUse").agg(F.count_if(year.isin(*PIVOT_YEARS)).alias("total_sales"))
-    return table.join(counts, table["LandUse"].eqNullSafe(counts["LandUse"])).select(
-        table["LandUse"], *[f"y{y}" for y in PIVOT_YEARS], "total_sales"
-    )
+    return pivot_table(cleaned(spark, base_dir), ["LandUse"], year, PIVOT_YEARS, F.col("SalePrice"), mean_half_up,
+                       [f"y{y}" for y in PIVOT_YEARS], {"total_sales": F.count_if(year.isin(*PIVOT_YEARS))})
 
 
 DEFAULT_SLICE = (dt.date(2014, 1, 1), dt.date(2015, 12, 31))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import keep_first
 from quarry.plans.epidemic import queries as epidemic
+from quarry.plans.housing import queries as housing
 from quarry.plans.sales import queries as sales
 
 
@@ -59,3 +60,10 @@ def test_first_row_per_key_is_cut_before_the_shuffle(spark):
     ops = operators(keep_first(df, ["k"], [F.col("id").asc()]))
     exchange = next(i for i, op in enumerate(ops) if op.startswith("Exchange hashpartitioning(k"))
     assert any(op.startswith("WindowGroupLimit") and op.endswith("Partial") for op in ops[exchange + 1:])
+
+
+def test_price_reports_clean_the_sales_once(spark, sf001):
+    once = sum("Scan parquet" in op for op in operators(housing.cleaned(spark, sf001)))
+    for report in (housing.price_by_use_city, housing.premium_by_use_city, housing.price_by_rooms,
+                   housing.price_pivot, housing.price_slice):
+        assert sum("Scan parquet" in op for op in operators(report(spark, sf001))) == once > 0
