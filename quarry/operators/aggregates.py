@@ -35,6 +35,12 @@ def ratio_of_sums(num, den, scale: float = 1.0) -> Column:
     return F.try_divide(F.sum(as_col(num)).cast("double"), F.sum(as_col(den)).cast("double")) * F.lit(scale)
 
 
+def exact_mean(value) -> Column:
+    """Mean of an integer column from its exact sum, the same in whatever order rows are added."""
+    v = as_col(value)
+    return F.try_divide(F.sum(v.cast("decimal(38,0)")).cast("double"), F.count(v).cast("double"))
+
+
 def mean_half_up(value, digits: int = 2) -> Column:
     """Exact mean of an integer column rounded half away from zero, as a double.
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import is_blank, split_address, split_first
 from quarry.operators.aggregates import compare_to_overall, mean_half_up, pivot_table, slice_rows, value_counts
-from quarry.operators.cleaning import fill_from_group, keep_first, recode, recode_rules, sibling_pairs
+from quarry.operators.cleaning import (
+    fill_from_group, keep_first, null_safe_join_condition, recode, recode_rules, sibling_pairs,
+)
 from quarry.operators.profiling import profile_columns
 from quarry.operators.stats import approx_quantiles
 from quarry.session import job_dir
@@ -157,10 +159,7 @@ def duplicate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.min(ID).alias("kept_UniqueID"), F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
     )
-    cond = F.lit(True)
-    for k in SALE_KEY:
-        cond = cond & filled[k].eqNullSafe(groups[k])
-    joined = filled.join(groups, cond)
+    joined = filled.join(groups, null_safe_join_condition(filled, groups, SALE_KEY))
     return joined.where(filled[ID] != F.col("kept_UniqueID")).select(filled[ID].alias(ID), "kept_UniqueID")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_release, truncate_int
-from quarry.operators.aggregates import top_k_per_group
+from quarry.operators.aggregates import exact_mean, top_k_per_group
 from quarry.operators.cleaning import coerce_integers, drop_missing, replace_everywhere
 from quarry.operators.profiling import column_domains as domains_of
 from quarry.operators.profiling import duplicate_row_count, null_counts as null_counts_of, numeric_profile
@@ -131,7 +131,7 @@ def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` companies with the highest mean gross, ranked on the exact mean."""
-    means = cleaned(spark, base_dir).groupBy("company").agg(F.avg("gross").alias("__mean"))
+    means = cleaned(spark, base_dir).groupBy("company").agg(exact_mean("gross").alias("__mean"))
     best = means.orderBy(F.col("__mean").desc(), F.col("company").asc()).limit(k)
     w = Window.orderBy(F.col("__mean").desc(), F.col("company").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "company",
@@ -141,7 +141,7 @@ def top_companies(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
 def genre_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every genre ranked by mean gross; the ranking runs over one row per genre."""
     means = cleaned(spark, base_dir).groupBy("genre").agg(
-        F.count(F.lit(1)).alias("films"), F.avg("gross").alias("__mean")
+        F.count(F.lit(1)).alias("films"), exact_mean("gross").alias("__mean")
     )
     w = Window.orderBy(F.col("__mean").desc(), F.col("genre").asc())
     return means.select(F.row_number().over(w).cast("int").alias("rank"), "genre", "films",

@@ -3,7 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import running_total
+from quarry.operators.aggregates import exact_mean, running_total
+from quarry.operators.cleaning import add_columns, delete_matching, update
 
 
 def test_running_total_matches_brute_force(spark):
@@ -112,3 +113,27 @@ def test_scale_settings_keep_what_the_application_set(spark):
         for key in SCALE_SETTINGS:
             if key not in given:
                 spark.conf.unset(key)
+
+
+def test_mean_of_large_integers_is_exact(spark):
+    df = spark.createDataFrame([(2**53,), (1,), (1,), (None,)], "v bigint")
+    assert df.agg(exact_mean("v")).first()[0] == (2**53 + 2) / 3
+    assert df.where("v is null").agg(exact_mean("v")).first()[0] is None
+
+
+def test_update_changes_only_rows_where_the_condition_holds(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    assert [r.v for r in update(df, {"v": F.lit("x")}, F.col("k") > 1).collect()] == ["a", "x", "c"]
+    assert [r.v for r in update(df, {"v": F.lit("x")}).collect()] == ["x"] * 3
+
+
+def test_added_columns_are_typed_and_empty(spark):
+    out = add_columns(spark.range(1), {"city": "string", "price": "bigint"})
+    assert out.dtypes == [("id", "bigint"), ("city", "string"), ("price", "bigint")]
+    assert tuple(out.first()) == (0, None, None)
+
+
+def test_deleting_keeps_rows_without_a_match_or_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    gone = spark.createDataFrame([(1,), (None,)], "k int")
+    assert sorted(r.v for r in delete_matching(df, gone, ["k"]).collect()) == ["c", "d"]
