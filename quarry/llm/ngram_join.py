@@ -12,6 +12,10 @@ compared exactly. Of the sets in each segment, the one that meets most others is
 every set is first compared with the centre it meets most often. Sets that this leaves unconnected
 to a centre are then compared with all that met the same centre, in blocks of limited size.
 Documents with equal sets count as one set throughout.
+
+That finds the groups. To count the links, all sets of a group are compared, or in a group of many
+blocks all that met a common centre: alike sets share a segment, so they share its centre too. Of
+several common centres the lowest one counts the pair. Tasks return sums per set, never the pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ BAND = 1.5
 COMMON, MANY = 0.1, 1000
 #: Sets compared with each other in one task at a time.
 BLOCK = 2000
+#: Members that the sets of a block have together, so that blocks of long texts fit in memory.
+BLOCK_MEMBERS = 4_000_000
 #: Fewest and most 64-bit words of a sketch. It has a bit for every two members or more, up to sets of
 #: 65,536 members; larger ones are told apart less well before they are compared exactly.
 SKETCH, LONGEST_SKETCH = 32, 512
@@ -305,9 +311,67 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return met.join(centre, "segment").where("name != other").groupBy("name", "other").agg(F.count("*").alias("shared"))
 
 
-def grouped_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, size`` of every document's n-gram set, the ``group`` it belongs to (null
-    without n-grams), and how many links to different sets were followed."""
+def _in_common(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each list of ``left`` has in common with each of ``right``."""
+    lists = lists.combine_chunks()
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    _, value, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = times[value] > 1
+    row, value = row[several], (np.cumsum(times > 1) - 1)[value[several]]
+    order = np.argsort(value, kind="stable")
+    row, value = row[order], value[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    step = 2048
+    for first in range(0, int(value[-1]) + 1 if len(value) else 0, step):
+        part = slice(*np.searchsorted(value, (first, first + step)))
+        has = np.zeros((len(lists), step), np.float32)
+        has[row[part], value[part] - first] = 1
+        common += has[left] @ has[right].T
+    return common.astype(np.int64)
+
+
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """Number of links of each set to others of the block that share no lower centre with it."""
+    names, block, i, j = (table[c].to_numpy() for c in ("name", "block", "i", "j"))
+    left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    sizes = np.diff(table["members"].combine_chunks().offsets.to_numpy())
+    common = _in_common(table["members"], left, right)
+    alike = 100 * common >= PERCENT * (sizes[left][:, None] + sizes[right] - common)
+    alike &= _in_common(table["lower"], left, right) == 0
+    if i[0] == j[0]:
+        np.fill_diagonal(alike, False)
+        return pa.table({"name": names, "links": alike.sum(1)})
+    return pa.table({"name": np.concatenate((names[left], names[right])), "links": np.concatenate((alike.sum(1), alike.sum(0)))})
+
+
+def _link_counts(met: DataFrame, groups: DataFrame, names: DataFrame, texts: DataFrame) -> DataFrame:
+    """``_name`` of every set that is alike to others, and to how many (``links``)."""
+    around = met.select("name", F.col("other").alias("centre")).union(met.select("other", "other").distinct())
+    centres = around.groupBy("name").agg(F.sort_array(F.collect_set("centre")).alias("centres"))
+    linked = stored(centres.join(groups, F.col("name") == F.col("node")).join(names.select("name", "key", "size"), "name").select(
+        "name", "key", "size", "component", "centres"))
+    blocks = F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_MEMBERS))).cast("int")
+    # A set goes to every block of its group or to each of its centres, whichever is less.
+    by_centre = linked.groupBy("component").agg((blocks > F.avg(F.size("centres"))).alias("by_centre"))
+    grouped = linked.join(by_centre, "component").withColumn(
+        "centres", F.when(F.col("by_centre"), F.col("centres")).otherwise(F.array("component"))).select(
+        "name", "size", "component", F.posexplode("centres").alias("at", "centre"), "centres").select(
+        "name", "size", "component", "centre", F.slice("centres", F.lit(1), F.col("at")).alias("lower"))
+    blocks = grouped.groupBy("centre", "component").agg(F.count("*").alias("sets"), blocks.alias("blocks")).where("sets > 1").drop("sets")
+    block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+    places = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
+        F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
+    placed = grouped.join(blocks, ["centre", "component"]).withColumn("block", block).select(
+        "name", "centre", "component", "lower", "block", F.inline(places))
+    members = texts.select("key", "text").mapInArrow(
+        _members(bit_filter(linked.select("key"))), "name long, members array<int>").dropDuplicates(["name"])
+    counted = placed.join(members, "name").groupBy("centre", "component", "i", "j").applyInArrow(_links_in_block, "name long, links long")
+    return counted.groupBy(F.col("name").alias("_name")).agg(F.sum("links").alias("links"))
+
+
+def grouped_documents(docs: DataFrame, with_links: bool = False) -> DataFrame:
+    """``doc_id, key, size`` of every document's n-gram set and the ``group`` it belongs to (null
+    without n-grams); ``with_links`` adds to how many different sets it is alike (``n_links``)."""
     texts = with_key(docs)
     sets = stored(texts.mapInArrow(_sets, "doc_id long, key long, size long, name long, sketch binary"))
     names = sets.where("name is not null").groupBy("name").agg(F.min("key").alias("key"))
@@ -337,21 +401,24 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     links = stored(links.union(_alike(more, names, texts)))
     groups = connected(links)
 
-    ends = links.select("name").union(links.select("other")).groupBy(F.col("name").alias("_name")).agg(F.count("*").alias("links"))
-    grouped = sets.drop("sketch").join(groups, F.col("name") == F.col("node"), "left").join(ends, F.col("name") == F.col("_name"), "left")
-    return grouped.select("doc_id", "key", "size", group.alias("group"), F.coalesce("links", F.lit(0)).alias("n_links"))
+    grouped = sets.drop("sketch").join(groups, F.col("name") == F.col("node"), "left")
+    columns = ["doc_id", "key", "size", group.alias("group")]
+    if with_links:
+        grouped = grouped.join(_link_counts(met, groups, names, texts), F.col("name") == F.col("_name"), "left")
+        columns.append(F.coalesce("links", F.lit(0)).alias("n_links"))
+    return grouped.select(*columns)
 
 
 def similar_classes(docs: DataFrame) -> DataFrame:
     """Per document the size of its n-gram set (``n_shingles``), the smallest ``doc_id`` it is
     linked with over any number of links (``component_id``), and its number of links to different
-    sets that were followed (``n_links``).
+    sets (``n_links``).
 
     Documents link when their sets of five-word n-grams, A-Z read as lower case, are alike to 80 %
     or more. Null and empty texts have no n-grams and stand alone. A null id never names a group
     unless all ids in it are null.
     """
-    grouped = grouped_documents(docs)
+    grouped = grouped_documents(docs, with_links=True)
     lowest = grouped.where("group is not null").groupBy(F.col("group").alias("_group")).agg(F.min("doc_id").alias("lowest"))
     return grouped.join(lowest, F.col("group") == F.col("_group"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"), "n_links")

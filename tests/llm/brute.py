@@ -23,7 +23,7 @@ def shingles(text, size=5):
 
 
 def classes(docs):
-    """doc_id -> (shingles, smallest linked doc_id) by comparing every pair."""
+    """doc_id -> (shingles, smallest linked doc_id, links to different sets) by comparing every pair."""
     sets = {i: shingles(t) for i, t in docs}
     root = {i: i for i in sets}
 
@@ -36,12 +36,16 @@ def classes(docs):
     for i, s in sets.items():
         for x in s:
             having[x].append(i)
+    linked = defaultdict(set)
     shared = Counter((a, b) for ids in having.values() for k, a in enumerate(ids) for b in ids[:k])
     for (a, b), n in shared.items():
         if 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n):
             x, y = sorted((find(a), find(b)))
             root[y] = x
-    return {i: (len(s), find(i)) for i, s in sets.items()}
+            if sets[a] != sets[b]:
+                linked[a].add(frozenset(sets[b]))
+                linked[b].add(frozenset(sets[a]))
+    return {i: (len(s), find(i), len(linked[i])) for i, s in sets.items()}
 
 
 def quality(text):
