@@ -4,8 +4,8 @@ Two models are learnt from the training documents. The word model counts whole w
 one to every count. The byte model predicts by partial matching: a trie of byte contexts, three
 bytes deep, gives each next byte the share it had in the longest context that has seen it.
 Leaving a context costs its escape share (number of different followers over all followers plus
-that number), and the followers it had are excluded in the shorter context. Frequent words are
-also predicted whole, up to the white space behind them, with an escape to their bytes.
+that number), and the followers it had are excluded in the shorter context. Words seen in training
+are also predicted whole, up to the white space behind them, with an escape to their bytes.
 
 The trie is worked out once for every context, as a table of 64 symbols to the fourth power
 (64 MB), so scoring a byte is one lookup. The 62 most frequent bytes have their own symbol.
@@ -25,11 +25,13 @@ from quarry.llm.words import SPACES, Words, word_slices
 
 SYMBOLS = 64
 DEPTH = 3
-#: Words whose counts every task holds (2 MB). Those of all other words are joined.
+#: Words whose counts every task holds (2 MB). Those of all other words are joined, with equal results.
 HELD_WORDS = 1 << 17
 #: The end of a text counts as a word of its own, under this hash.
 _END = 0
 LOG = np.log2(10)
+#: Words of a text without a held count, and what spelling them costs against the white space behind them.
+REST = pa.list_(pa.struct([("name", pa.int64()), ("spelt", pa.float64())]))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -143,18 +145,21 @@ def _scores(model):
                 total = np.concatenate(([0.0], np.cumsum(cost)))
                 behind = w.ends + (DEPTH + 1) * text
                 spelt = total[behind + 1] - total[w.starts + (DEPTH + 1) * text]
-                taken = whole[place] + after[data[behind + DEPTH]]
+                behind = after[data[behind + DEPTH]]
+                taken = whole[place] + behind
                 word = np.where(held, np.logaddexp2(taken * LOG, (escape + spelt) * LOG) / LOG, escape + spelt)
                 score.append(np.add.reduceat(cost, begin - DEPTH) + np.bincount(text, word - spelt, len(w)))
                 size.append(np.diff(w.rows) + 1)
                 known.append(np.bincount(text, held, len(w)))
                 base.append(np.bincount(text, np.where(held, logs[place], 0), len(w)))
                 ends = np.concatenate(([0], np.cumsum(np.bincount(text, ~held, len(w))))).astype(np.int32)
-                rest += pa.ListArray.from_arrays(pa.array(ends), pa.array(w.hashes[~held].view(np.int64))),
+                words = pa.StructArray.from_arrays(
+                    [pa.array(w.hashes[~held].view(np.int64)), pa.array((escape + spelt - behind)[~held])], ["name", "spelt"])
+                rest.append(pa.ListArray.from_arrays(pa.array(ends), words))
             both = lambda parts, kind: pa.array(np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], both(size, np.int64), both(known, np.int64), both(base, np.float64),
-                 both(score, np.float64), pa.concat_arrays(rest) if rest else pa.array([], pa.list_(pa.int64()))],
+                 both(score, np.float64), pa.concat_arrays(rest) if rest else pa.array([], REST)],
                 ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
     return run
 
@@ -180,19 +185,24 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     order = np.argsort(names)
     names = names[order] if len(names) else np.zeros(1, np.uint64)
     logs = np.log10(held["n"].to_numpy().astype(np.float64) + 1)[order] if held.num_rows else np.zeros(1)
-    # A word is spelt out as often as new words turned up in training, or as words have no count here.
+    # A word is spelt out as often as new words turned up in training.
     counts = 10**logs - 1
-    escape = max(distinct, total - counts.sum(), 1) / (total + distinct + 1)
+    escape = max(distinct, 1) / (total + distinct + 1)
     whole = np.log10(np.maximum(counts, 1e-300) / max(total, 1) * (1 - escape))
     model = docs.sparkSession.sparkContext.broadcast(
         (names, logs, whole, np.log10(escape), *_byte_model(counted)))
     scored = stored(rows.mapInArrow(
         _scores(model),
-        "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rest array<long>",
+        "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
+        "rest array<struct<name:long,spelt:double>>",
     ).withColumn("row", F.monotonically_increasing_id()))
+    # What predicting a word whole adds to spelling it: log10(1 + 10^lead), safe for any lead.
+    lead = F.log10(F.col("n") / max(total, 1) * float(1 - escape)) - F.col("spelt")
+    gain = F.greatest(lead, F.lit(0.0)) + F.log1p(F.pow(F.lit(10.0), -F.abs(lead))) / float(np.log(10))
     rare = (
-        scored.select("row", F.explode("rest").alias("name")).join(words.select("name", "n"), "name")
-        .groupBy(F.col("row").alias("_row")).agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+        scored.select("row", F.inline("rest")).join(words.select("name", "n"), "name")
+        .groupBy(F.col("row").alias("_row")).agg(
+            F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.sum(gain).alias("gain"))
     )
     return scored.join(rare, F.col("row") == F.col("_row"), "left").select(
         "doc_id", "held_out", "n_tokens",
@@ -200,4 +210,4 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(texts + 1)) + F.coalesce("logs", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
