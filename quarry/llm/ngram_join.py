@@ -270,7 +270,7 @@ def _members(asked: np.ndarray):
             through = pa.array(lets_through(asked, batch["key"].to_numpy()))
             sets = [s for s in shingle_sets(batch["text"].filter(through)) if len(s)]
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-            flat = np.concatenate(sets).astype(np.uint32).view(np.int32) if sets else np.zeros(0, np.int32)
+            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_name(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                 ["name", "members"])
@@ -281,13 +281,12 @@ def _alike(pairs: DataFrame, names: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``name, other`` whose sets are alike, compared member by member.
 
     Members are worked out anew from the texts, only where a filter says so, which saves
-    shuffling texts or keeping the members of all sets. Half of each hash is enough here: two
-    members of one pair hardly ever share it.
+    shuffling texts or keeping the members of all sets.
     """
     def members(side: str, column: str) -> DataFrame:
         wanted = names.join(pairs.select(F.col(side).alias("name")).distinct(), "name", "left_semi")
         return texts.select("key", "text").mapInArrow(
-            _members(bit_filter(wanted.select("key"))), f"{side} long, {column} array<int>")
+            _members(bit_filter(wanted.select("key"))), f"{side} long, {column} array<long>")
     common = F.size(F.array_intersect("members", "others"))
     return pairs.join(members("name", "members"), "name").join(members("other", "others"), "other").where(
         100 * common >= PERCENT * (F.size("members") + F.size("others") - common)).select("name", "other").distinct()
@@ -364,7 +363,7 @@ def _link_counts(met: DataFrame, groups: DataFrame, names: DataFrame, texts: Dat
     placed = grouped.join(blocks, ["centre", "component"]).withColumn("block", block).select(
         "name", "centre", "component", "lower", "block", F.inline(places))
     members = texts.select("key", "text").mapInArrow(
-        _members(bit_filter(linked.select("key"))), "name long, members array<int>").dropDuplicates(["name"])
+        _members(bit_filter(linked.select("key"))), "name long, members array<long>").dropDuplicates(["name"])
     counted = placed.join(members, "name").groupBy("centre", "component", "i", "j").applyInArrow(_links_in_block, "name long, links long")
     return counted.groupBy(F.col("name").alias("_name")).agg(F.sum("links").alias("links"))
 
