@@ -44,7 +44,7 @@ PATTERNS = {
 }
 #: What must stand in a text for the pattern to match at all: a cheap test for most texts.
 HINTS = {"email": "@", "ip": ".", "phone": "+", "national_id": "-"}
-#: Words near a span that make it likelier to be personal data, and the reach in characters.
+#: Words before or after a span that make it likelier to be personal data, and the reach in characters.
 CONTEXT = {
     "iban": r"(?i)iban|account|konto|compte|cuenta|bank",
     "national_id": r"(?i)ssn|social|security|tax|passport|ausweis|identi",
@@ -99,6 +99,7 @@ def _spans(text: Column, kind: str) -> Column:
         good = _confirmed(kind, x["match"])
         if kind in CONTEXT:
             near = F.right(F.concat(state["before"], x["piece"]), F.lit(REACH)).rlike(CONTEXT[kind])
+            near = near | F.substring(text, end + 1, F.lit(REACH)).rlike(CONTEXT[kind])
             good = good & (F.lit(FORM_SCORE[kind]) + F.when(near, CONTEXT_SCORE).otherwise(0.0) >= 0.5)
         span = F.struct(start.alias("start"), end.alias("end"))
         fields = [F.coalesce(end, start).alias("at"),
