@@ -4,9 +4,11 @@ and ``pages``: each job reads its tables whole and returns a row per document or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.bpe import token_digests
 from quarry.llm.decontamination import contamination
+from quarry.llm.fill_in_middle import fill_in_middle, original_text
 from quarry.llm.frames import read_raw
 from quarry.llm.line_dedup import line_dedup_report
 from quarry.llm.lm_scoring import score_documents
@@ -14,6 +16,7 @@ from quarry.llm.ngram_join import similar_classes
 from quarry.llm.pii import personal_data_report
 from quarry.llm.quality import quality_verdicts
 from quarry.llm.substring_dedup import passage_report
+from quarry.llm.token_counts import token_counts
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.url_reputation import judge_pages
 
@@ -66,3 +69,16 @@ def lm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every text once passages of 35 words that stand elsewhere too are gone."""
     return passage_report(read_raw(spark, base_dir, "documents"))
+
+
+def middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each text is rearranged for filling in its middle, with digests of what comes out and
+    of the text put together again from it."""
+    return fill_in_middle(read_raw(spark, base_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(), 256).alias("restored_sha256"))
+
+
+def token_lengths(spark: SparkSession, base_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every text, and whether it has more tokens than a model takes at once."""
+    return token_counts(read_raw(spark, base_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > limit)
