@@ -230,7 +230,7 @@ def hard_negatives(
     parts = max(1, -(-asked.count() // ANCHORS))
 
     def packed(queries: DataFrame) -> DataFrame:
-        return stored(queries.repartition(parts, "vec_id").mapInArrow(
+        return stored(queries.repartition(parts).mapInArrow(  # evenly filled blocks
             _packed(references, scale, ANCHORS, ("low", "high")), _BLOCK_TYPE + ", low array<long>, high array<long>"))
 
     limit = F.lit(int(_MOST))
