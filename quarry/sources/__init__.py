@@ -1,5 +1,6 @@
 """Declared schemas, table readers, snapshot writes and views."""
 
+from quarry.sources.csv_files import read_csv
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.sinks import (
     create_view,
@@ -8,7 +9,7 @@ from quarry.sources.sinks import (
     read_snapshot,
     write_snapshot,
 )
-from quarry.sources.tables import read_csv, read_table, table_path
+from quarry.sources.tables import read_table, table_path
 
 __all__ = [
     "SCHEMAS",

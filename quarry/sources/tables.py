@@ -22,40 +22,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     schema = schema or SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
-
-def read_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    schema: T.StructType,
-    na_values: tuple[str, ...] = ("NA",),
-    keep_blank: tuple[str, ...] = (),
-    multi_line: bool = False,
-) -> DataFrame:
-    """Load headed CSV files with typed columns.
-
-    Spark's reader turns an empty field into NULL; columns listed in ``keep_blank`` get
-    their empty text back, because for them ``''`` and NULL mean different things. Text
-    equal to one of ``na_values`` becomes NULL, as spreadsheet exports write it. Set
-    ``multi_line`` when quoted fields may hold line breaks: such a file cannot be split, so
-    each file is then read by a single task; without it large files are split across tasks.
-    """
-    from pyspark.sql import functions as F
-
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    text_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    exprs = {}
-    for c in text_cols:
-        col = F.col(c)
-        if c in keep_blank:
-            col = F.coalesce(col, F.lit(""))
-        if na_values:
-            col = F.when(col.isin(*na_values), F.lit(None).cast("string")).otherwise(col)
-        exprs[c] = col
-    return df.withColumns(exprs) if exprs else df
