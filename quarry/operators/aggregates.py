@@ -90,6 +90,13 @@ def compare_to_overall(
     )
 
 
+def all_modes(df: DataFrame, by: Sequence[str], values: Sequence[str], count: str) -> DataFrame:
+    """Every most frequent combination of ``values`` per group, all ties included, with its ``count``."""
+    counts = df.groupBy(*by, *values).agg(F.count(F.lit(1)).alias(count))
+    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(count)))
+    return counts.withColumn("__place", place).where("__place = 1").drop("__place")
+
+
 def summary_with_modes(
     df: DataFrame,
     by: Sequence[str],

@@ -87,15 +87,17 @@ def recode(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumn(col, expr.otherwise(c) if expr is not None else c)
 
 
-def recode_rules(df: DataFrame, col: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+def recode_rules(df: DataFrame, col: str, rules: Sequence[tuple[str, str, str]], ignore_case: bool = False) -> DataFrame:
     """Repair values with ordered rules ``(kind, pattern, replacement)``; the first match wins.
 
-    ``kind`` is ``'equals'`` or ``'prefix'``; comparison is exact, case included.
+    ``kind`` is ``'equals'`` or ``'prefix'``; comparison is exact, unless ``ignore_case`` compares
+    the lower-case forms.
     """
     c = F.col(col)
     expr = None
     for kind, pattern, new in rules:
-        cond = c == F.lit(pattern) if kind == "equals" else c.startswith(pattern)
+        left, right = (F.lower(c), F.lower(F.lit(pattern))) if ignore_case else (c, F.lit(pattern))
+        cond = left == right if kind == "equals" else left.startswith(right)
         expr = F.when(cond, F.lit(new)) if expr is None else expr.when(cond, F.lit(new))
     return df.withColumn(col, expr.otherwise(c) if expr is not None else c)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import is_blank, split_address, split_first
@@ -168,6 +168,29 @@ def land_use_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return value_counts(remove_duplicates(fill_addresses(sales(spark, base_dir))), "LandUse")
 
 
+def standard_spellings(raw: DataFrame) -> DataFrame:
+    """``column_name, stored_value, standard_value, rows`` for every land use and vacancy code.
+
+    The repairs of the cleaning apply whatever the letter case. Any other value takes the most
+    frequent spelling among those that differ from it only in case, the lowest if tied.
+    """
+    rules = {"LandUse": LAND_USE_RULES, "SoldAsVacant": [("equals", old, new) for old, new in VACANT_CODES.items()]}
+    books = []
+    for column, repairs in rules.items():
+        counts = raw.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("stored_value")).agg(F.count(F.lit(1)).alias("rows"))
+        alike = Window.partitionBy(F.lower("stored_value")).orderBy(F.desc("rows"), "stored_value")
+        usual = counts.withColumn("standard_value", F.first("stored_value").over(alike))
+        known = [("equals", new, new) for new in dict.fromkeys(new for _, _, new in repairs)]
+        books.append(recode_rules(usual, "standard_value", [*repairs, *known], ignore_case=True).select(
+            F.lit(column).alias("column_name"), "stored_value", "standard_value", "rows"))
+    return books[0].unionByName(books[1])
+
+
+def code_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard spelling of every stored land use and vacancy code, to repair later deliveries."""
+    return standard_spellings(sales(spark, base_dir))
+
+
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean raw sales end to end and store the result as a new snapshot version.
 

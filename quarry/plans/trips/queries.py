@@ -17,7 +17,7 @@ from quarry.functions import (
     DAY_PARTS, SEASONS, WEEKDAYS, age_in, calendar_date, clock_text, day_text, grouped_number,
     level_rank, month_text, same_flag, season, seconds_between, time_of_day, time_of_week, weekday_name,
 )
-from quarry.operators.aggregates import share_where, summary_with_modes, shares_within, slice_rows, top_k_per_group
+from quarry.operators.aggregates import all_modes, share_where, summary_with_modes, shares_within, slice_rows, top_k_per_group
 from quarry.operators.cleaning import any_missing, insert_after, recode
 from quarry.operators.profiling import compare_schemas
 from quarry.operators.sets import union_all
@@ -409,6 +409,12 @@ def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return ranked.select("usertype", F.col("rank").cast("int"), "from_station_id", "rides")
 
 
+def station_peak_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekday and part of the day with most casual rides from each station, ties included."""
+    casual = featured(spark, base_dir).where(F.col("usertype") == "Casual")
+    return all_modes(casual, ["from_station_id"], ["day_of_week", "time_of_day"], "casual_rides")
+
+
 ALL_MONTHS = tuple(f"{m:02d}" for m in range(1, 13))
 
 

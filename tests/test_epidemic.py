@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import lenient_int
 from quarry.plans.epidemic import queries as q
+from quarry.plans.epidemic import reports
 from quarry.plans.sql import load_sql
 from tests.oracle import assert_same
 
@@ -29,6 +30,8 @@ CASES = [
     ("totals_reconcile", q.totals_reconcile, None),
     ("load_panels", q.load_panels, None),
     ("panel_upsert", q.panel_upsert, None),
+    ("weekly_incidence", reports.weekly_incidence, None),
+    ("deaths_by_coverage", reports.deaths_by_coverage, None),
 ]
 
 
@@ -131,3 +134,29 @@ def test_rollup_drift_matches_brute_force(spark):
     want = _brute_rollup_drift(rows)
     assert got == want
     assert want["Europe"]["new_cases_checked_days"] == 2 and want["Europe"]["new_cases_matched_days"] == 2
+
+
+def _reports(spark, rows):
+    loaded = dt.datetime(2021, 6, 1)
+    return spark.createDataFrame([("c", "A", d, p, n, m, loaded) for d, p, n, m in rows],
+                                 "continent string, location string, date date, population bigint, new_cases bigint, new_deaths bigint, loaded_at timestamp_ntz")
+
+
+def test_growth_needs_the_calendar_week_before(spark):
+    # Made-up counts: 4 January is a Monday; the week of the 18th has no report, that of the 11th no count.
+    day = lambda n: dt.date(2021, 1, n)
+    rows = [(day(3), 1000, 5, 1), (day(4), 1000, 10, None), (day(10), 2000, None, None), (day(11), 0, None, 2), (day(25), None, 8, 0), (day(31), 500, -4, 0)]
+    got = [tuple(r)[1:] for r in reports.weekly(_reports(spark, rows)).orderBy("week_start").collect()]
+    assert got == [
+        (dt.date(2020, 12, 28), 1, 5, 1, pytest.approx(500), None), (day(4), 2, 10, None, pytest.approx(500), 1.0),
+        (day(11), 1, None, 2, None, None), (day(25), 2, 4, 0, pytest.approx(800), None)]
+
+
+def test_coverage_counts_doses_up_to_the_day(spark):
+    # Made-up counts: doses reported before the first and after the last report, a fall, exactly 20 percent.
+    day = lambda n: dt.date(2021, 1, n)
+    rows = [(day(2), 100, 10, 1), (day(4), 100, 20, 1), (day(6), 100, None, None), (day(8), 0, 5, 5)]
+    doses = spark.createDataFrame([("A", day(1), "-5"), ("A", day(3), "20"), ("A", day(5), "12.5"), ("A", day(6), "900"), ("A", day(9), "50"), ("B", day(1), "99")],
+                                  "location string, date date, people_vaccinated string")
+    got = sorted(map(tuple, reports.by_coverage(_reports(spark, rows), doses).collect()))
+    assert got == [(0, 1, 10, 1, pytest.approx(10)), (20, 1, 20, 1, pytest.approx(5)), (100, 1, None, None, None)]

@@ -21,6 +21,7 @@ CASES = [
     ("land_use_counts", q.land_use_counts, None),
     ("clean", q.clean, None),
     ("snapshot_merge", q.snapshot_merge, None),
+    ("code_book", q.code_book, None),
     ("owner_location_counts", q.owner_location_counts, ["sales", "OwnerState", "OwnerCity"]),
     ("parcel_history", q.parcel_history, None),
     ("price_by_use_city", q.price_by_use_city, ["SpecificAverageSalePrice", "LandUse", "PropertyCity"]),
@@ -107,3 +108,15 @@ def test_column_profile_counts(spark, odd):
     assert rows["SalePrice"].is_numeric and not rows["ParcelID"].is_numeric
     exact = raw.agg(*[F.count_distinct(c).alias(c) for c in raw.columns]).first().asDict()
     assert {n: r.distinct_values for n, r in rows.items()} == exact
+
+
+def test_spellings_that_differ_in_case_share_one_standard(spark):
+    # Made-up codes beside stored ones.
+    uses = ["CHURCH", "Church", "Church", "church", "DUPLEX", "duplex", "Greenbelt/Res\nGrrenbelt", "greenbelt", "vacant res land", " CHURCH", None]
+    df = spark.createDataFrame([(u, "y" if k % 2 else "nO") for k, u in enumerate(uses)], "LandUse string, SoldAsVacant string")
+    got = {(r.column_name, r.stored_value): (r.standard_value, r.rows) for r in q.standard_spellings(df).collect()}
+    assert got == {
+        **{("LandUse", u): ("Church", 2 if u == "Church" else 1) for u in ("CHURCH", "Church", "church")},
+        ("LandUse", "DUPLEX"): ("DUPLEX", 1), ("LandUse", "duplex"): ("DUPLEX", 1), ("LandUse", uses[6]): ("GREENBELT", 1),
+        ("LandUse", "greenbelt"): ("GREENBELT", 1), ("LandUse", "vacant res land"): ("VACANT RESIDENTIAL LAND", 1),
+        ("LandUse", " CHURCH"): (" CHURCH", 1), ("SoldAsVacant", "y"): ("Yes", 5), ("SoldAsVacant", "nO"): ("No", 6)}

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quarry.functions import clock_text, time_of_day
 from quarry.operators.aggregates import modes
 from quarry.plans.sql import load_sql
+from quarry.plans.trips import bikes, forecast
 from quarry.plans.trips import queries as q
+from quarry.sources import read_snapshot
 from tests.oracle import assert_same
 
 PKG = "quarry.plans.trips"
@@ -34,6 +36,8 @@ CASES = [
     ("station_flow", q.station_flow, None),
     ("top_stations", q.top_stations, None),
     ("segment_slice", q.segment_slice, None),
+    ("station_peak_times", q.station_peak_times, None),
+    ("bike_moves", bikes.bike_moves, None),
 ]
 
 
@@ -110,3 +114,42 @@ def test_clean_is_idempotent(spark):
     again = q.clean_rides(once.withColumn("tripduration", F.col("trip_duration").cast("double"))
                           .select(*q.RIDE_COLUMNS))
     assert [tuple(r) for r in once.collect()] == [tuple(r) for r in again.collect()]
+
+
+def _rides(spark, rows):
+    return spark.createDataFrame(rows, "trip_id bigint, bikeid bigint, start_time timestamp_ntz, from_station_id bigint, to_station_id bigint")
+
+
+def test_moves_across_months_and_copies(spark):
+    # Made-up rides of two bikes; ride 3 is delivered twice, rides 5 and 4 start together.
+    at = lambda month, day: dt.datetime(2019, month, day, 9)
+    rows = [(1, 7, at(1, 5), 10, 11), (2, 7, at(1, 6), 11, 12), (3, 7, at(4, 1), 13, 14), (3, 7, at(4, 1), 13, 14), (5, 7, at(4, 2), 15, 16),
+            (4, 7, at(4, 2), 14, 15), (6, 8, at(2, 1), 10, 10), (7, 8, at(12, 1), 12, 10)]
+    got = sorted(map(tuple, bikes.moves(_rides(spark, rows)).collect()))
+    assert got == [(10, 1, 0, -1), (12, 1, 1, 0), (13, 0, 1, 1)]
+
+
+def test_forecast_counts_every_day_and_beats_last_week(spark, sf001, tmp_path):
+    out = forecast.forecasts(q.merged(spark, sf001), str(tmp_path)).cache()
+    assert_same(out.drop("predicted_rides"), load_sql(PKG, "demand_actuals"), sf001)
+    assert out.where("predicted_rides is null or predicted_rides < 0").count() == 0
+    error = read_snapshot(spark, str(tmp_path / "metrics")).first()
+    own = out.agg(F.avg(F.pow(F.col("predicted_rides") - F.col("rides"), 2))).first()[0]
+    assert error.model_error == pytest.approx(own) and error.model_error <= error.last_week_error
+
+
+def test_later_rides_do_not_change_a_forecast(spark, odd, tmp_path):
+    rides = q.merged(spark, odd)
+    day = dt.date(2019, 11, 10)
+    kept = rides.where((F.to_date("start_time") < day) | (F.col("trip_id") % 2 == 0))
+    more = kept.unionByName(rides.where(F.to_date("start_time") >= day).limit(50).withColumn("trip_id", -F.col("trip_id")))
+    known = lambda df, name: {(r.station_id, r.date): r.predicted_rides for r in forecast.forecasts(df, str(tmp_path / name)).where(F.col("date") <= day).collect()}
+    assert known(more, "a") == pytest.approx(known(rides, "b"), abs=1e-9)
+
+
+def test_forecast_without_history(spark, tmp_path):
+    at = lambda day: dt.datetime(2019, 9, day, 9)
+    rows = [(k, 1, at(28 + k % 3), 5, 6) for k in range(9)] + [(99, 1, dt.datetime(2019, 11, 1), 8, 9)]
+    out = forecast.forecasts(_rides(spark, rows), str(tmp_path)).orderBy("date").collect()
+    assert len(out) == 92 and {r.station_id for r in out} == {5} and out[0].predicted_rides == 3
+    assert forecast.forecasts(_rides(spark, []), str(tmp_path)).count() == 0
