@@ -38,19 +38,17 @@ def typed_rides(text: DataFrame, layout: dict[str, str]) -> DataFrame:
     may have a fraction. Any other text that its column's type cannot hold makes the row unfit,
     as do missing or surplus fields.
     """
-    given = {c: F.when(~F.col(h).isin("", MISSING), F.col(h)) for c, h in layout.items()}
-    number = given["birthyear"].try_cast("double")
+    given = {c: F.when(~F.col(f"text.{h}").isin("", MISSING), F.col(f"text.{h}")) for c, h in layout.items()}
     typed = {c: v.try_cast(MERGED_TYPES[c]) for c, v in given.items()}
-    typed |= {"tripduration": grouped_number(given["tripduration"]), "birthyear": number.try_cast("int")}
-    read = typed | {"birthyear": number}
-    unfit = F.concat_ws(", ", *[
-        F.when(given[c].isNotNull() & read[c].isNull(), F.lit(layout[c])) for c in RIDE_COLUMNS if c != "tripduration"])
-    reason = F.when(F.col(DAMAGED).isNotNull(), F.lit("wrong number of fields")).when(
-        unfit != "", F.concat(F.lit("value does not fit: "), unfit))
-    record = F.coalesce(F.col(DAMAGED), F.to_json(F.struct(*layout.values())))
-    return text.select(
-        *[typed[c].alias(c) for c in RIDE_COLUMNS], F.col("_metadata.file_path").alias("file"), reason.alias("reason"),
-        F.when(reason.isNotNull(), record).alias("record"), reason.isNull().cast("int").alias("fits"))
+    typed |= {"tripduration": grouped_number(given["tripduration"]), "birthyear": given["birthyear"].try_cast("double")}
+    # Each step reads columns of the one before, so a value is cast once however often it is used.
+    rows = text.select(F.struct(*layout.values()).alias("text"), DAMAGED, F.col("_metadata.file_path").alias("file")).withColumns(typed)
+    unfit = [F.when(given[c].isNotNull() & F.col(c).isNull(), F.lit(h)) for c, h in layout.items() if c != "tripduration"]
+    rows = rows.withColumn("unfit", F.concat_ws(", ", *unfit)).withColumn("reason", F.when(
+        F.col(DAMAGED).isNotNull(), F.lit("wrong number of fields")).when(F.col("unfit") != "", F.concat(F.lit("value does not fit: "), "unfit")))
+    return rows.withColumn("birthyear", F.col("birthyear").try_cast("int")).select(
+        *RIDE_COLUMNS, "file", "reason", F.when(F.col("reason").isNotNull(), F.coalesce(DAMAGED, F.to_json("text"))).alias("record"),
+        F.col("reason").isNull().cast("int").alias("fits"))
 
 
 def load_ride_files(spark: SparkSession, paths: str | list[str], home: str) -> DataFrame:
