@@ -1,9 +1,10 @@
 """Encode whole collections with a byte-pair tokenizer and decode them again.
 
-Texts are cut at white space. A rolling hash names every piece, so pieces that many documents
-share are found without touching their text again, and each is encoded and decoded once per
-Python worker. The joints between pieces are then tested: where encoding two neighbours
-together differs from encoding them apart, they are encoded as one, until both agree.
+Texts are cut into chunks of several words where a rolling hash of the last two words says so, so
+texts that share a passage share its chunks wherever it stands. Each chunk is encoded and decoded
+once per Python worker while it is remembered. The joints between chunks are then repaired: where
+encoding both sides together differs from encoding them apart, they become one chunk, and so on
+until both ways agree.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from quarry.llm.words import SPACES, Words, word_slices
+from quarry.llm.words import SPACES, Words, window_hashes, word_slices
 
-#: Pieces that a Python worker remembers before it starts afresh, about 100 MB.
-REMEMBERED = 400_000
+#: Chunks that a Python worker remembers before it starts afresh, about 100 MB.
+REMEMBERED = 150_000
+#: Words of a chunk on average.
+CHUNK = 16
 
-_encoders: dict[str, "PieceEncoder"] = {}
+_encoders: dict[str, "ChunkEncoder"] = {}
 
 
-class PieceEncoder:
-    """A tokenizer that remembers the pieces and joints it has seen."""
+class ChunkEncoder:
+    """A tokenizer that remembers the chunks and joints it has seen."""
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -35,7 +38,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.joints: dict[int, bool] = {}
+        self.joints: dict[bytes, bool] = {}
         one, two = self.encode("a"), self.encode("b")
         self.glue = " " if self.decode(one + two) == self.decode(one) + " " + self.decode(two) else ""
         #: Whether white space around a text leaves no token.
@@ -43,7 +46,7 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[int, int] = {}
+        self.codes: dict[bytes, int] = {}
         self.ids: list[bytes] = []
         self.texts: list[str] = []
         self.sizes: list[int] = []
@@ -54,81 +57,71 @@ class PieceEncoder:
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode and decode new pieces and keep what comes out under their hashes."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        for h, ids, text in zip(hashes.tolist(), found, self.tokenizer.decode_batch(found, skip_special_tokens=False)):
-            self.codes[h] = len(self.ids)
-            self.ids.append(" ".join(map(str, ids)).encode())
-            self.texts.append(text)
-            self.sizes.append(len(ids))
-
-    def joins(self, left: str, gap: str, right: str) -> bool:
-        """Whether two neighbours give the same tokens and text together as apart."""
-        a, b, both = self.encode(left), self.encode(right), self.encode(left + gap + right)
-        return both == a + b and (not a or not b or self.decode(both) == self.decode(a) + self.glue + self.decode(b))
-
-
-def encoder(model: str) -> PieceEncoder:
+    def codes_of(self, chunks: list[bytes]) -> list[int]:
+        """Where the tokens and text of each chunk are kept; new chunks are encoded first."""
+        if len(self.codes) > REMEMBERED:
+            self.forget()
+        new = [c for c in dict.fromkeys(chunks) if c not in self.codes]
+        if new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)]
+            self.codes.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
+            self.ids += [" ".join(map(str, ids)).encode() for ids in found]
+            self.texts += self.tokenizer.decode_batch(found, skip_special_tokens=False)
+            self.sizes += map(len, found)
+        return [self.codes[c] for c in chunks]
+
+    def joins(self, left: bytes, gap: bytes, right: bytes) -> bool:
+        """Whether two neighbours give the same tokens and text together as apart.
+
+        What matters is the bytes around the white space, so each such kind is tried out once.
+        """
+        kind = left[-1:] + gap[:1] + right[:1]
+        if kind not in self.joints:
+            a, b, both = (self.encode(x.decode()) for x in (left, right, left + gap + right))
+            self.joints[kind] = both == a + b and (
+                not a or not b or self.decode(both) == self.decode(a) + self.glue + self.decode(b))
+        return self.joints[kind]
+
+
+def encoder(model: str) -> ChunkEncoder:
     """The encoder for a tokenizer file's content, built once per Python process."""
     name = hashlib.sha1(model.encode()).hexdigest()
     if name not in _encoders:
-        _encoders[name] = PieceEncoder(model)
+        _encoders[name] = ChunkEncoder(model)
     return _encoders[name]
 
 
-def _open_joints(own: PieceEncoder, w: Words, text: np.ndarray) -> set[int]:
-    """Texts of a slice that hold a joint where pieces influence each other, or white space outside
-    all pieces that matters.
+def _chunk_ends(own: ChunkEncoder, w: Words, text: np.ndarray, data: bytes) -> np.ndarray:
+    """The last word of every chunk of a slice; joints that change tokens are no end."""
+    final = np.append(text[1:] != text[:-1], True)
+    chosen = np.append(False, window_hashes(w.hashes, 2) % np.uint64(CHUNK) == 0)[:len(text)]
+    inner = np.flatnonzero(chosen & ~final)
+    word = lambda i: data[w.starts[i]:w.ends[i]]
+    for i in inner.tolist():
+        final[i] = own.joins(word(i), data[w.ends[i]:w.starts[i + 1]], word(i + 1))
+    return np.flatnonzero(final)
 
-    A joint is known by the bytes around it: last of the left piece, first white space, first
-    of the right piece. Each kind is tested once per worker.
-    """
-    edges: set[int] = set()
-    if not own.trims:
-        outer = SPACES[np.append(w.data, 0)]
-        size = np.diff(w.offsets)
-        edges = set(np.flatnonzero((size > 0) & (outer[w.offsets[:-1]] | outer[w.offsets[1:] - 1])).tolist())
-    if len(w.starts) < 2:
-        return edges
-    inner = np.flatnonzero(text[1:] == text[:-1])
-    left, right = w.ends[inner] - 1, w.starts[inner + 1]
-    kind = w.data[left].astype(np.int64) << 16 | w.data[left + 1].astype(np.int64) << 8 | w.data[right]
-    kinds, at, back = np.unique(kind, return_index=True, return_inverse=True)
-    read = lambda a, b: w.data[a:b].tobytes().decode()
-    clean = np.ones(len(kinds), bool)
-    for k, (name, i) in enumerate(zip(kinds.tolist(), inner[at].tolist())):
-        if name not in own.joints:
-            own.joints[name] = own.joins(
-                read(w.starts[i], w.ends[i]), read(w.ends[i], w.starts[i + 1]), read(w.starts[i + 1], w.ends[i + 1]))
-        clean[k] = own.joints[name]
-    return edges | set(text[inner[~clean[back]]].tolist())
-
-
-def encoded_texts(own: PieceEncoder, texts: pa.Array) -> Iterator[tuple[int, bytes, str]]:
+
+def encoded_texts(own: ChunkEncoder, texts: pa.Array) -> Iterator[tuple[int, bytes, str]]:
     """Number of tokens, ids as decimal text, and decoded text, for every text in order."""
     for w in word_slices(texts):
-        unique, at, back = np.unique(w.hashes, return_index=True, return_inverse=True)
-        if len(own.codes) > REMEMBERED:
-            own.forget()
-        new = [k for k, h in enumerate(unique.tolist()) if h not in own.codes]
-        if new:
-            where = at[new]
-            data = w.data.tobytes()
-            own.learn(unique[new], [data[a:b].decode() for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist())])
-        codes = np.array([own.codes[h] for h in unique.tolist()], np.int64)
-        sizes = np.array([own.sizes[c] for c in codes.tolist()], np.int64)[back] if len(back) else np.zeros(0, np.int64)
-        codes = codes[back] if len(back) else codes
-        full = sizes > 0
-        open_texts = _open_joints(own, w, np.repeat(np.arange(len(w)), np.diff(w.rows)))
+        text = np.repeat(np.arange(len(w)), np.diff(w.rows))
+        data = w.data.tobytes()
+        if len(text):
+            last = _chunk_ends(own, w, text, data)
+            first = np.append(0, last[:-1] + 1)
+        else:
+            last = first = np.zeros(0, np.int64)
+        codes = own.codes_of([data[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last].tolist())])
+        cuts = np.searchsorted(text[last], np.arange(len(w) + 1)).tolist()
         for i in range(len(w)):
-            if i in open_texts:
-                ids = own.encode(texts[w.first + i].as_py())
+            a, b = w.offsets[i], w.offsets[i + 1]
+            if not own.trims and b > a and (SPACES[w.data[a]] or SPACES[w.data[b - 1]]):
+                ids = own.encode(data[a:b].decode())
                 yield len(ids), " ".join(map(str, ids)).encode(), own.decode(ids)
                 continue
-            a, b = w.rows[i], w.rows[i + 1]
-            mine = codes[a:b][full[a:b]].tolist()
-            yield int(sizes[a:b].sum()), b" ".join([own.ids[c] for c in mine]), own.glue.join([own.texts[c] for c in mine])
+            mine = [c for c in codes[cuts[i]:cuts[i + 1]] if own.sizes[c]]
+            yield sum(own.sizes[c] for c in mine), b" ".join([own.ids[c] for c in mine]), own.glue.join([own.texts[c] for c in mine])
 
 
 def _digests(model: str):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import stored, with_key
-from quarry.llm.words import Words, span_hashes, window_hashes, word_slices
+from quarry.llm.words import Words, group_hashes, window_hashes, word_slices
 
 WINDOW = 3
 _NO_ID = (1 << 63) - 1
@@ -29,7 +29,7 @@ def _line_windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(w)), np.diff(w.rows))
     line = np.cumsum(w.data == 10)[w.starts]
     first = np.flatnonzero(np.concatenate(([True], (line[1:] != line[:-1]) | (text[1:] != text[:-1]))))
-    lines = span_hashes(w.hashes, first, np.append(first[1:], len(w.hashes)))
+    lines = group_hashes(w.hashes, first, np.diff(np.append(first, len(w.hashes))))
     of = text[first]
     place = np.arange(len(of)) - np.searchsorted(of, of)
     hashes = window_hashes(lines, size).view(np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.filters import bit_filter, lets_through
 from quarry.llm.frames import stored, with_key
-from quarry.llm.words import Words, span_hashes, window_hashes, word_slices
+from quarry.llm.words import Words, group_hashes, window_hashes, word_slices
 
 
 def _first_lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def _stretches(w: Words, size: int, seed: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     low = valid[first]
     starts = np.diff(np.append(first, len(valid)))
-    stretch = span_hashes(w.hashes, low, low + starts + size - 1)
+    stretch = group_hashes(window_hashes(w.hashes, size), low, starts)
     again = np.zeros(len(low), bool)
     again[1:] = (stretch[1:] == stretch[:-1]) & (text[low[1:]] == text[low[:-1]]) & (low[1:] == low[:-1] + starts[:-1])
     head = np.flatnonzero(~again)

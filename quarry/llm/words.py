@@ -14,10 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _SLICE_BYTES = 1 << 18
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_WORD_BASE = 0xD6E8FEB86659FD93
-_WORD_INVERSE = pow(_WORD_BASE, -1, 1 << 64)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
@@ -33,23 +30,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
 
-_tables: dict[int, np.ndarray] = {}
 
+def group_hashes(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One hash for each group of consecutive values; groups follow each other without overlap.
 
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0..n-1 modulo 2^64, kept for the next call."""
-    have = _tables.get(base)
-    if have is None or len(have) < n:
-        have = np.full(max(n, _SLICE_BYTES + 1), base, np.uint64)
-        have[0] = 1
-        have = np.multiply.accumulate(have)
-        if n <= 4 * _SLICE_BYTES:
-            _tables[base] = have
-    return have[:n]
+    Every value is scrambled together with its place in the group, and a group adds these up. So
+    no pattern of repeated values makes two different groups equal.
+    """
+    before = np.cumsum(size) - size
+    place = np.arange(int(size.sum())) - np.repeat(before, size)
+    inside = values if len(place) == len(values) else values[np.repeat(start, size) + place]
+    total = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mix(inside + place.astype(np.uint64) * _ODD), out=total[1:])
+    return mix(total[before + size] - total[before] + size.astype(np.uint64))
 
 
 @dataclass
@@ -104,22 +101,23 @@ def word_slices(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE
         after[inner - 1] = True
         starts = np.flatnonzero(~space & before)
         ends = np.flatnonzero(~space & after) + 1
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(table[part] * powers(_BASE, len(part)), out=total[1:])
-        hashes = (total[ends] - total[starts]) * powers(_BASE_INVERSE, len(part) + 1)[starts]
-        hashes = mix(hashes + (ends - starts).astype(np.uint64))
+        sizes = ends - starts
+        hashes = group_hashes(table[part[~space]], np.cumsum(sizes) - sizes, sizes)
         yield Words(i, np.searchsorted(starts, at), hashes, starts, ends, part, at)
         i = j
 
 
-def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the values from ``start`` up to ``end`` (exclusive), for many spans at once."""
-    total = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers(_WORD_BASE, len(hashes)), out=total[1:])
-    return mix((total[end] - total[start]) * powers(_WORD_INVERSE, len(hashes) + 1)[start] + (end - start).astype(np.uint64))
-
-
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every ``size`` consecutive values; windows may cross texts, callers cut those."""
-    start = np.arange(max(0, len(hashes) - size + 1))
-    return span_hashes(hashes, start, start + size)
+    """Hash of every ``size`` consecutive values; windows may cross texts, callers cut those.
+
+    Windows are put together from pairs, pairs of pairs and so on.
+    """
+    joined = lambda left, right: mix(left[:len(right)] * _ODD + right)
+    found, covered, part, width = None, 0, hashes, 1
+    while width <= size:
+        if size & width:
+            found = part if found is None else joined(found, part[covered:])
+            covered += width
+        part = joined(part, part[width:])
+        width *= 2
+    return found[:max(0, len(hashes) - size + 1)]
