@@ -41,6 +41,9 @@ PATTERNS = {
         rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
     ) + r")(?![A-Za-z0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "access_key": r"(?<![A-Za-z0-9_-])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,200}+)(?![A-Za-z0-9_-])"
+                  r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}+",
 }
 #: What must stand in a text for the pattern to match at all: a cheap test for most texts.
 HINTS = {"email": "@", "ip": ".", "phone": "+", "national_id": "-"}
@@ -48,11 +51,14 @@ HINTS = {"email": "@", "ip": ".", "phone": "+", "national_id": "-"}
 CONTEXT = {
     "iban": r"(?i)iban|account|konto|compte|cuenta|bank",
     "national_id": r"(?i)ssn|social|security|tax|passport|ausweis|identi",
+    "secret": r"(?i)token|secret|passw|api.?key|access.?key|bearer|credential",
 }
 REACH = 40
 #: Score of a span by its form alone, and what nearby words add. Spans of 0.5 and over count.
-FORM_SCORE = {"iban": 0.6, "national_id": 0.3}
+FORM_SCORE = {"iban": 0.6, "national_id": 0.3, "secret": 0.3}
 CONTEXT_SCORE = 0.3
+#: Matches that are placed one after the other; a growing list is copied at every step, so it is kept short.
+BLOCK = 128
 
 
 def _digits(value: Column) -> Column:
@@ -90,32 +96,40 @@ def _spans(text: Column, kind: str) -> Column:
     """
     pattern = F.lit(PATTERNS[kind])
     pieces, found = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    both = F.arrays_zip(pieces.alias("piece"), found.alias("match"))
+    columns = [pieces.alias("piece"), found.alias("match")]
+    if kind in CONTEXT:
+        later = lambda parts, by: F.slice(parts, F.lit(1 + by), F.size(parts))
+        columns += [F.concat(F.array(F.lit("")), parts).alias(name) for parts, name in ((pieces, "piece_before"), (found, "match_before"))]
+        columns += [later(pieces, 1).alias("next"), later(found, 1).alias("next_match"), later(pieces, 2).alias("after")]
     empty = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+    near = lambda take, x, *parts: take(F.concat(*[take(F.coalesce(x[p], F.lit("")), F.lit(REACH)) for p in parts]), F.lit(REACH))
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["piece"])
         end = start + F.length(x["match"])
-        good = _confirmed(kind, x["match"])
+        good = x["match"].isNotNull() & _confirmed(kind, x["match"])
         if kind in CONTEXT:
-            near = F.right(F.concat(state["before"], x["piece"]), F.lit(REACH)).rlike(CONTEXT[kind])
-            near = near | F.substring(text, end + 1, F.lit(REACH)).rlike(CONTEXT[kind])
-            good = good & (F.lit(FORM_SCORE[kind]) + F.when(near, CONTEXT_SCORE).otherwise(0.0) >= 0.5)
+            named = near(F.right, x, "piece_before", "match_before", "piece").rlike(CONTEXT[kind]) | near(
+                F.left, x, "next", "next_match", "after").rlike(CONTEXT[kind])
+            good = good & (F.lit(FORM_SCORE[kind]) + F.when(named, CONTEXT_SCORE).otherwise(0.0) >= 0.5)
         span = F.struct(start.alias("start"), end.alias("end"))
-        fields = [F.coalesce(end, start).alias("at"),
-                  F.when(x["match"].isNotNull() & good, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out")]
-        if kind in CONTEXT:
-            passed = F.concat(state["before"], x["piece"], F.coalesce(x["match"], F.lit("")))
-            fields.append(F.right(passed, F.lit(REACH)).alias("before"))
-        return F.struct(*fields)
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(good, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
+
+    def placed(every: Column) -> Column:
+        """Spans within each block of matches, then moved by the length of the blocks before."""
+        blocks = F.transform(F.sequence(F.lit(0), (F.size(every) - 1).cast("int"), F.lit(BLOCK)), lambda k: F.aggregate(
+            F.slice(every, k + 1, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), empty.alias("out")), add))
+        return F.transform(F.array(blocks), moved)[0]
+
+    def moved(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.array_append(ends, F.element_at(ends, -1) + b["at"]))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda b, by: F.transform(
+            b["out"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end")))))
 
-    zero = [F.lit(0).alias("at"), empty.alias("out")]
-    if kind in CONTEXT:
-        zero.append(F.lit("").alias("before"))
     some = text.rlike(PATTERNS[kind])
     if kind in HINTS:
         some = F.contains(text, F.lit(HINTS[kind])) & some
-    return F.when(some, F.aggregate(both, F.struct(*zero), add, lambda s: s["out"])).otherwise(empty)
+    return F.when(some, F.transform(F.array(F.arrays_zip(*columns)), placed)[0]).otherwise(empty)
 
 
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -1,17 +1,18 @@
 """Quality rules whose thresholds follow the data.
 
 Each document gets a few shares (symbols among its characters, repeated lines, repeated
-words, mean word length). Mergeable quantile sketches of every share are kept per language
-and source and merged up to the language and the whole collection; a document is dropped when
-a share lies far outside the usual spread of its own group. Two fixed rules go first: too few
-words, or too much repetition.
+words, mean word length). Quantile sketches of every share are kept per language and source and
+merged up to the language and the whole collection; a document is dropped when a share lies far
+outside the usual spread of its own group. A sketch counts values in fine bins of fixed width, so
+merging is exact and every run gives the same limits. Two fixed rules go first: too few words, or
+too much repetition.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import stored, with_key, words_of
@@ -21,6 +22,8 @@ WINDOW = 5
 #: Share -> least distance from the upper quartile that counts as unusual. It guards groups
 #: whose documents are nearly all alike, where the quartiles coincide.
 SHARES = {"symbol_share": 0.05, "line_share": 0.25, "repeat_share": 0.2, "word_length": 4.0}
+#: Bins of a sketch within that distance.
+BINS = 50
 
 
 def _window_hashes(hashes: Column, n: Column) -> Column:
@@ -81,29 +84,40 @@ def _shares() -> dict[str, Column]:
     }
 
 
-def adaptive_thresholds(measured: DataFrame, spread: float = 3.0, least_rows: int = 200) -> DataFrame:
+def _limits(sketches: DataFrame, spread: float, *keys: str) -> DataFrame:
+    """Merged sketches per ``keys``: number of documents ``n`` and an upper limit for every share."""
+    width = F.create_map(*[F.lit(x) for c, least in SHARES.items() for x in (c, least / BINS)])[F.col("share")]
+    merged = sketches.groupBy(*keys, "share", "bin").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "share")
+    ranked = merged.withColumns({"below": F.sum("n").over(group.orderBy("bin")), "all": F.sum("n").over(group)})
+    quartile = lambda q: (F.min(F.when(4 * F.col("below") >= q * F.col("all"), F.col("bin"))) + 1) * F.first(width)
+    found = ranked.groupBy(*keys, "share").agg(F.max("all").alias("n"), quartile(1).alias("low"), quartile(3).alias("high"))
+    limit = lambda c, least: F.max(F.when(F.col("share") == c, F.col("high") + F.greatest(F.lit(least), spread * (F.col("high") - F.col("low")))))
+    return found.groupBy(*keys).agg(F.max("n").alias("n"), *[limit(c, least).alias(c) for c, least in SHARES.items()])
+
+
+def adaptive_thresholds(measured: DataFrame, spread: float = 3.0, weight: int = 20) -> DataFrame:
     """Upper limit of every share per ``lang`` and ``source``.
 
     A limit is the upper quartile plus ``spread`` times the distance between the quartiles (or
-    the least distance in ``SHARES``). Groups under ``least_rows`` documents take the limits of
-    their language, and those of the whole collection if that is small too.
+    the least distance in ``SHARES``). A group's limits are blended with those of its language, and
+    these with those of the whole collection, which count like ``weight`` documents.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(c)).alias(c) for c in SHARES])
-    def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(F.col(c)).alias(c) for c in SHARES])
-    def limits(df: DataFrame, tag: str) -> DataFrame:
-        quartile = lambda c, q: F.kll_sketch_get_quantile_double(F.col(c), F.lit(q))
-        return df.select(*[c for c in ("lang", "source") if c in df.columns], F.struct("n", *[
-            (quartile(c, 0.75) + F.greatest(F.lit(least), spread * (quartile(c, 0.75) - quartile(c, 0.25)))).alias(c)
-            for c, least in SHARES.items()]).alias(tag))
-    own, by_lang, every = limits(sketches, "own"), limits(merged("lang"), "by_lang"), limits(merged(), "every")
-    by_lang = by_lang.withColumnRenamed("lang", "_lang")
-    joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(every))
-    used = F.when(F.col("own.n") >= least_rows, F.col("own")).when(
-        F.col("by_lang.n") >= least_rows, F.col("by_lang")).otherwise(F.col("every"))
-    return joined.select("lang", "source", used.alias("limit"))
+    entries = F.array(*[F.struct(F.lit(c).alias("share"), F.floor(F.col(c) * BINS / least).alias("bin")) for c, least in SHARES.items()])
+    sketches = stored(measured.select("lang", "source", F.inline(entries)).groupBy("lang", "source", "share", "bin").agg(F.count("*").alias("n")))
+    own = _limits(sketches, spread, "lang", "source").alias("own")
+    by_lang = _limits(sketches, spread, "lang").withColumnRenamed("lang", "_lang").alias("by_lang")
+    every = F.broadcast(_limits(sketches, spread)).alias("every")
+
+    def blended(c: str) -> Column:
+        above = F.col(f"every.{c}")
+        for level in ("by_lang", "own"):
+            n = F.col(f"{level}.n")
+            above = (n * F.col(f"{level}.{c}") + weight * above) / (n + weight)
+        return above.alias(c)
+
+    joined = own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("_lang"))).join(every)
+    return joined.select("own.lang", "own.source", F.struct(*map(blended, SHARES)).alias("limit"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

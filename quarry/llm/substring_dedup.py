@@ -133,6 +133,14 @@ def _without(size: int):
     return run
 
 
+def _split(asked: np.ndarray, inside: bool):
+    """Rows whose key the filter lets through, or the others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(lets_through(asked, batch["key"].to_numpy()) == inside))
+    return run
+
+
 def repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     """Passages of ``size`` words that start anywhere else too: ``key, at, starts``, that is
     ``starts`` passages one after another from word ``at`` on. ``docs`` has ``key`` and ``text``."""
@@ -163,10 +171,14 @@ def without_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     any other.
     """
     texts = with_key(docs)
-    spans = repeated_passages(texts, size).distinct().groupBy(F.col("key").alias("_key")).agg(
-        F.collect_list(F.struct("at", "starts")).alias("spans"))
-    return texts.join(spans, F.col("key") == F.col("_key"), "left").select("doc_id", "text", "spans").mapInArrow(
-        _without(size), "doc_id long, n_words long, n_removed long, kept string")
+    spans = stored(repeated_passages(texts, size).distinct().groupBy(F.col("key").alias("_key")).agg(
+        F.collect_list(F.struct("at", "starts")).alias("spans")))
+    # Only texts that may lose something are shuffled to meet their spans.
+    asked = bit_filter(spans.select("_key"))
+    part = lambda inside: texts.mapInArrow(_split(asked, inside), "doc_id long, text string, key long")
+    some = part(True).join(spans, F.col("key") == F.col("_key"), "left").select("doc_id", "text", "spans")
+    rows = part(False).select("doc_id", "text", F.lit(None).cast(some.schema["spans"].dataType).alias("spans")).unionByName(some)
+    return rows.mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def passage_report(docs: DataFrame, size: int = 35) -> DataFrame:

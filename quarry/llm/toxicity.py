@@ -118,7 +118,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
 
     Learns from labelled documents outside the held-out fold, at most about ``sample`` of them. Of
     repeated labels the highest counts; null labels are ignored. Null and empty texts are scored
-    like any text without words. With only one kind of label every score is the share of toxic ones.
+    like any text without words. With only one kind of label
+    to learn from every score is the share of toxic ones.
     """
     known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     known = known.where(~in_fold(F.col("_id"), folds, held_out) & F.col("_id").isNotNull())
@@ -126,16 +127,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     known = stored(known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000))
     n, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rows = docs.select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "text")
+    constant = F.lit(toxic / n if n else 0.0)
+    same = rows.select("doc_id", "held_out", constant.alias("score"), (constant >= 0.5).cast("int").alias("predicted"))
     if not 0 < toxic < n:
-        constant = F.lit(toxic / n if n else 0.0)
-        return rows.select("doc_id", "held_out", constant.alias("score"), (constant >= 0.5).cast("int").alias("predicted"))
-    known = F.broadcast(known)
-    words = learnt_words(rows.join(known, F.col("doc_id") == F.col("_id")).select("text", "toxic"))
+        return same
+    # A quarter of the labels only sets the scale of the scores; nothing else is learnt from it.
+    known = F.broadcast(known.withColumn("part", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4))))
+    words = learnt_words(rows.join(known.where("part > 0"), F.col("doc_id") == F.col("_id")).select("text", "toxic"))
     measured = stored(rows.mapInArrow(_measured(words), "doc_id long, held_out boolean, measures array<double>"))
     measured = measured.withColumn("features", array_to_vector("measures"))
     labelled = measured.join(known, F.col("doc_id") == F.col("_id")).select(
-        "features", F.col("toxic").cast("double").alias("label"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)).alias("part"))
+        "features", F.col("toxic").cast("double").alias("label"), "part")
     labelled = stored(labelled.coalesce(8))
+    least, most = labelled.where("part > 0").agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        return same
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, predictionCol="side").fit(labelled.where("part > 0"))
     unseen = labelled.where("part = 0")
     unseen = labelled if unseen.isEmpty() else unseen

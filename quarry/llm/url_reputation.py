@@ -25,7 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z as lower case) and path; both are empty for null and for text without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, "^(?s).*?://", "\x00"), "\x00", -1))
+    mark = F.instr(url, "://")
+    rest = F.when(mark > 0, url.substr(mark + 3, F.length(url)))
     whole = F.coalesce(rest, F.lit(""))
     host = F.regexp_extract(whole, "^[^/?#]*", 0)
     path = F.regexp_extract(whole, "^[^/?#]*([^?#]*)", 1)
@@ -70,7 +71,7 @@ def host_reputation(outcomes: DataFrame, spread: float = 1.645) -> DataFrame:
         # Between members the share varies by more than chance alone explains: the less, the stronger the prior.
         gap = F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - F.col("n") * F.col("prior") * (1 - F.col("prior"))
         spreads = own.agg(
-            (F.sum(gap) / F.sum(F.col("n") * (F.col("n") - 1) * F.col("prior") * (1 - F.col("prior")))).alias("excess"))
+            F.try_divide(F.sum(gap), F.sum(F.col("n") * (F.col("n") - 1) * F.col("prior") * (1 - F.col("prior")))).alias("excess"))
         strength = 1 / F.least(F.greatest(F.coalesce("excess", F.lit(0.5)), F.lit(0.002)), F.lit(0.5)) - 1
         own = own.join(F.broadcast(spreads.select(strength.alias("strength"))))
         mean = (F.col("bad") + F.col("strength") * F.col("prior")) / (F.col("n") + F.col("strength"))
