@@ -202,16 +202,19 @@ def gross_model(spark: SparkSession, base_dir: str, last_training_year: int = LA
     line = linear_fit(train, "budget", "gross").first()
     baseline = F.lit(line["intercept"]) + F.lit(line["slope"]) * F.col("budget").cast("double")
     metrics = model.transform(test).withColumn("baseline", baseline).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        r_squared("gross", "predicted_gross").alias("r2"),
-        r_squared("gross", "baseline").alias("baseline_r2"),
+        F.lit(line["n"]).cast("bigint").alias("training_films"),
+        F.count(F.lit(1)).alias("test_films"),
+        r_squared("gross", "predicted_gross").alias("model_r2"),
+        r_squared("gross", "baseline").alias("budget_line_r2"),
     )
     keep_metrics(metrics, f"{home}/metrics")
     return scored
 
 
 def gross_model_quality(spark: SparkSession, base_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
-    """Test-row R^2 of the latest gross model beside the budget-only line."""
+    """Train the gross model anew and return its R^2 on the later films beside that of a line on the
+    budget alone. The row is also added to the stored table of all runs."""
     from quarry.sources import read_snapshot
 
+    gross_model(spark, base_dir, last_training_year)
     return read_snapshot(spark, f"{job_dir(spark, 'movies_gross_model', base_dir, str(last_training_year))}/metrics")

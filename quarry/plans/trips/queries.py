@@ -532,17 +532,20 @@ def member_model(spark: SparkSession, base_dir: str, test_start: str = TEST_STAR
         F.when(F.col("prediction") == 1.0, F.lit("Member")).otherwise(F.lit("Casual")).alias("predicted_usertype"),
         vector_to_array("probability")[1].alias("member_probability"),
     )
-    keep_metrics(
-        scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                   balanced_accuracy(F.col("usertype"), F.col("predicted_usertype"), "Member", "Casual")
-                   .alias("balanced_accuracy")),
-        f"{home}/metrics",
-    )
+    # Stored first, so that rides are scored once and the counts are those of what was stored.
+    scored = spark.read.parquet(write_snapshot(scored, f"{home}/predictions"))
+    right = F.col("usertype") == F.col("predicted_usertype")
+    counts = [F.count_if((F.col("usertype") == kind) & more).alias(f"{kind.lower()}_{name}")
+              for kind in ("Member", "Casual") for name, more in (("rides", F.lit(True)), ("correct", right))]
+    accuracy = balanced_accuracy(F.col("usertype"), F.col("predicted_usertype"), "Member", "Casual")
+    keep_metrics(scored.agg(*counts, accuracy.alias("balanced_accuracy")), f"{home}/metrics")
     return scored
 
 
 def member_model_quality(spark: SparkSession, base_dir: str, test_start: str = TEST_START) -> DataFrame:
-    """Test-row balanced accuracy of the latest member model."""
+    """Train the member model anew and return how many test rides of each type it tells right. The
+    row is also added to the stored table of all runs."""
     from quarry.sources import read_snapshot
 
+    member_model(spark, base_dir, test_start)
     return read_snapshot(spark, f"{job_dir(spark, 'trips_member_model', base_dir, test_start)}/metrics")
