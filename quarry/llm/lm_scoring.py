@@ -1,14 +1,16 @@
 """Score documents by how well a language model learnt from the collection predicts them.
 
 Two models are learnt from the training documents. The word model counts whole words and adds
-one to every count. The byte model predicts by partial matching: a trie of byte contexts, three
-bytes deep, gives each next byte the share it had in the longest context that has seen it.
-Leaving a context costs its escape share (number of different followers over all followers plus
-that number), and the followers it had are excluded in the shorter context. Words seen in training
-are also predicted whole, up to the white space behind them, with an escape to their bytes.
-
-The trie is worked out once for every context, as a table of 64 symbols to the fourth power
-(64 MB), so scoring a byte is one lookup. The 62 most frequent bytes have their own symbol.
+one to every count. The byte model predicts by partial matching: a trie of byte contexts gives
+each next byte the share it had in the longest context that has seen it. Leaving a context costs
+its escape share (number of different followers over all followers plus that number), and the
+followers it had are excluded in the shorter context.
+
+The trie is a table with a row for every run of bytes in the collection, so it grows with it. A
+run stands for a context and the byte behind it; each depth is worked out from the one below with
+a join on the shorter run and a window over the at most 256 followers of a context. Tasks hold the
+shares of frequent runs and the counts of frequent words in tables of fixed size; all others are
+joined, with equal results.
 """
 
 from __future__ import annotations
@@ -17,21 +19,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import stored
-from quarry.llm.words import SPACES, Words, word_slices
+from quarry.llm.words import Words, word_slices
 
-SYMBOLS = 64
-DEPTH = 3
-#: Words whose counts every task holds (2 MB). Those of all other words are joined, with equal results.
+#: Bytes in the longest context. With the byte behind it a run must fit into seven bytes.
+DEPTH = 5
+#: Places for runs whose shares every task holds (50 MB), a prime. Of the runs that fall on one place the most frequent has it.
+PLACES = 4_194_301
+#: Words whose counts every task holds (2 MB).
 HELD_WORDS = 1 << 17
+#: Runs and words a task gathers before it passes them on.
+GATHERED = 1 << 21
+#: Runs and words of a text without a place there.
+REST = pa.list_(pa.struct([("is_run", pa.bool_()), ("name", pa.int64())]))
 #: The end of a text counts as a word of its own, under this hash.
 _END = 0
-LOG = np.log2(10)
-#: Words of a text without a held count, and what spelling them costs against the white space behind them.
-REST = pa.list_(pa.struct([("name", pa.int64()), ("spelt", pa.float64())]))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -41,121 +47,122 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def _padded(w: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of a slice with three zeros before each text and one after it; which bytes are
-    predicted (the text's own and the closing zero); first predicted byte of each text."""
-    sizes = np.diff(offsets)
+def _runs(w: Words) -> np.ndarray:
+    """For every byte of every text, and a zero behind each text, that byte and the ``DEPTH``
+    bytes before it as one number. Zeros stand before a text."""
+    sizes = np.diff(w.offsets)
+    gap = DEPTH + 1
     text = np.repeat(np.arange(len(sizes)), sizes)
-    out = np.zeros(len(w.data) + (DEPTH + 1) * len(sizes), np.uint8)
-    out[np.arange(len(w.data)) + (DEPTH + 1) * text + DEPTH] = _LOWER[w.data]
-    begin = offsets[:-1] + (DEPTH + 1) * np.arange(len(sizes)) + DEPTH
-    marks = np.zeros(len(out) + 1, np.int8)
-    marks[begin] += 1
-    marks[begin + sizes + 1] -= 1
-    return out, np.cumsum(marks[:-1], dtype=np.int8).astype(bool), begin
+    padded = np.zeros(len(w.data) + gap * len(sizes) + DEPTH, np.uint8)
+    padded[np.arange(len(w.data)) + gap * text + DEPTH] = _LOWER[w.data]
+    runs = np.zeros(len(padded) - DEPTH, np.uint64)
+    for k in range(gap):
+        runs <<= np.uint64(8)
+        runs |= padded[k:len(runs) + k]
+    wanted = np.ones(len(runs), bool)
+    behind = w.offsets[1:] + gap * np.arange(len(sizes))
+    for k in range(1, gap):
+        wanted[behind + k] = False
+    return runs[wanted]
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    names, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return names, np.bincount(where, np.concatenate([p[1] for p in parts]), len(names)).astype(np.int64)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and runs of four bytes with their numbers, per batch."""
+    """Words of the training texts and runs of all texts with their numbers in the training texts."""
+    def rows(is_run, parts):
+        names, n = _summed(parts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(names), is_run)), pa.array(names.view(np.int64)), pa.array(n)], ["is_run", "name", "n"])
+
+    found: dict[bool, list] = {False: [], True: []}
     for batch in batches:
-        found: dict[bool, list] = {False: [], True: []}
-        ends = 0
-        for w in word_slices(batch["text"], lower=True):
-            found[False].append(np.unique(w.hashes, return_counts=True))
-            data, predicted, _ = _padded(w, w.offsets)
-            data = data.astype(np.uint32)
-            runs = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
-            found[True].append(np.unique(runs[predicted[DEPTH:]], return_counts=True))
-            ends += len(w)
-        found[False].append((np.array([_END], np.uint64), np.array([ends])))
-        for is_run, parts in found.items():
-            if not parts:
-                continue
-            names, where = np.unique(np.concatenate([p[0].astype(np.uint64) for p in parts]), return_inverse=True)
-            n = np.bincount(where, np.concatenate([p[1] for p in parts]), len(names)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(names), is_run)), pa.array(names.view(np.int64)), pa.array(n)], ["is_run", "name", "n"])
-
-
-def _finer(lower: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Shares of the next symbol in contexts one byte longer than those of ``lower``."""
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    seen = counts > 0
-    unseen = 1 - np.where(seen, lower, 0).sum(-1, keepdims=True)
-    escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-    shares = np.where(seen, counts / np.maximum(total + kinds, 1), escape * lower / np.maximum(unseen, 1e-12))
-    return shares / shares.sum(-1, keepdims=True)
-
-
-def _share_table(runs: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Base-10 logarithm of the share of every symbol after every three symbols."""
-    s = SYMBOLS
-    lower = np.full(s, 1 / s)
-    for depth in range(DEPTH):
-        size = s ** (depth + 1)
-        lower = _finer(lower, np.bincount(runs % size, n, size).reshape((s,) * (depth + 1)))
-    table = np.empty((s,) * (DEPTH + 1), np.float32)
-    order = np.argsort(runs)
-    runs, n = runs[order], n[order]
-    cuts = np.searchsorted(runs, np.arange(s + 1) * s**DEPTH)
-    for first in range(s):
-        part = slice(cuts[first], cuts[first + 1])
-        counts = np.bincount(runs[part] - first * s**DEPTH, n[part], s**DEPTH).reshape((s,) * DEPTH)
-        table[first] = np.log10(_finer(lower, counts))
-    return table.reshape(-1)
-
-
-def _byte_model(counted: DataFrame) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
-    """Table of shares, symbol of every byte, what a byte without its own symbol costs, and the
-    share of each white space (0: the text's end) behind words."""
-    runs = counted.where("is_run").select(F.col("name").alias("run"), "n")
-    found = runs.groupBy(F.col("run").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")).collect()
-    own = [r["byte"] for r in sorted(found, key=lambda r: (-r["n"], r["byte"])) if r["byte"]][:SYMBOLS - 2]
-    after = np.where(SPACES, 1.0, 0.0)
-    after[0] = 1
-    for r in found:
-        after[r["byte"]] *= r["n"] + 1
-    after = np.log10(np.maximum(after / after.sum(), 1e-300))
-    symbols = np.full(256, SYMBOLS - 1, np.uint8)
-    symbols[0] = 0
-    symbols[own] = np.arange(1, len(own) + 1)
-    listed = F.array(*[F.lit(int(x)) for x in symbols])
-    code = F.lit(0).cast("long")
-    for shift in (24, 16, 8, 0):
-        code = code * SYMBOLS + F.get(listed, F.shiftright("run", shift).bitwiseAND(255).cast("int"))
-    rows = runs.groupBy(code.alias("code")).agg(F.sum("n").alias("n")).toArrow()
-    table = _share_table(rows["code"].to_numpy().astype(np.int64), rows["n"].to_numpy().astype(np.float64))
-    return table, symbols, float(np.log10(256 - len(own))), after
+        for held_out in (False, True):
+            for w in word_slices(batch.filter(pc.equal(batch["held_out"], held_out))["text"], lower=True):
+                runs, n = np.unique(_runs(w), return_counts=True)
+                found[True].append((runs, n * (not held_out)))
+                if not held_out:
+                    found[False].append(np.unique(w.hashes, return_counts=True))
+                    found[False].append((np.array([_END], np.uint64), np.array([len(w)])))
+                for is_run, parts in found.items():
+                    if sum(len(p[0]) for p in parts) > GATHERED:
+                        yield rows(is_run, parts)
+                        parts.clear()
+    for is_run, parts in found.items():
+        if parts:
+            yield rows(is_run, parts)
+
+
+def byte_shares(runs: DataFrame) -> DataFrame:
+    """What the trie gives the last byte of every run after the bytes before it.
+
+    ``runs`` has ``run`` and ``n``, its number in the training texts, which may be 0. Returns
+    ``run, n, share``. Without training all bytes are equally likely.
+    """
+    last = lambda count: F.col("run").bitwiseAND((1 << 8 * count) - 1)
+    ends = F.array(*[F.struct(F.lit(k).alias("depth"), last(k + 1).alias("run")) for k in range(DEPTH + 1)])
+    levels = stored(runs.select(F.inline(ends), "n").groupBy("depth", "run").agg(F.sum("n").alias("n")))
+    context = Window.partitionBy(F.shiftright("run", 8))
+    shares = None
+    for depth in range(DEPTH + 1):
+        level = levels.where(F.col("depth") == depth).select("run", "n")
+        if shares is None:
+            level = level.withColumn("lower", F.lit(1 / 256))
+        else:
+            shorter = shares.select(F.col("run").alias("end"), F.col("share").alias("lower"))
+            level = level.join(shorter, last(depth) == F.col("end")).drop("end")
+        seen = F.col("n") > 0
+        level = level.select(
+            "run", "n", "lower", F.sum("n").over(context).alias("total"), F.count_if(seen).over(context).alias("kinds"),
+            F.sum(F.when(seen, F.col("lower")).otherwise(0.0)).over(context).alias("covered"))
+        all_in = F.col("total") + F.col("kinds")
+        # The rest of the shorter context's shares is never less than one byte in it has.
+        escaped = F.col("kinds") / all_in * F.col("lower") / F.greatest(1 - F.col("covered"), F.col("lower"))
+        shares = level.select("run", "n", F.when(F.col("total") == 0, F.col("lower")).when(
+            seen, F.col("n") / all_in).otherwise(escaped).alias("share"))
+    return shares
+
+
+def _held_runs(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The run that has each place, and the logarithm of its share."""
+    rows = costs.groupBy((F.col("run") % PLACES).alias("place")).agg(
+        F.max(F.struct("n", "run", "cost")).alias("best")).select("best.run", "best.cost").toArrow()
+    found = rows["run"].to_numpy()
+    # No run is as large as this, so it marks places without one.
+    runs, cost = np.full(PLACES, np.iinfo(np.int64).max), np.zeros(PLACES)
+    runs[found % PLACES], cost[found % PLACES] = found, rows["cost"].to_numpy()
+    return runs.view(np.uint64), cost
 
 
 def _scores(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, logs, whole, escape, table, symbols, other, after = model.value
+        names, logs, runs, costs = model.value
         for batch in batches:
             size, known, base, score, rest = [], [], [], [], []
             for w in word_slices(batch["text"], lower=True):
-                data, predicted, begin = _padded(w, w.offsets)
-                codes = symbols[data].astype(np.int32)
-                at = codes[:-3] << 18 | codes[1:-2] << 12 | codes[2:-1] << 6 | codes[3:]
-                cost = np.where(predicted[DEPTH:], table[at] - np.where(codes[3:] == SYMBOLS - 1, other, 0), 0)
-                cost = cost.astype(np.float64)
+                text = np.repeat(np.arange(len(w)), np.diff(w.rows))
                 place = np.minimum(np.searchsorted(names, w.hashes), len(names) - 1)
                 held = names[place] == w.hashes
-                text = np.repeat(np.arange(len(w)), np.diff(w.rows))
-                total = np.concatenate(([0.0], np.cumsum(cost)))
-                behind = w.ends + (DEPTH + 1) * text
-                spelt = total[behind + 1] - total[w.starts + (DEPTH + 1) * text]
-                behind = after[data[behind + DEPTH]]
-                taken = whole[place] + behind
-                word = np.where(held, np.logaddexp2(taken * LOG, (escape + spelt) * LOG) / LOG, escape + spelt)
-                score.append(np.add.reduceat(cost, begin - DEPTH) + np.bincount(text, word - spelt, len(w)))
                 size.append(np.diff(w.rows) + 1)
                 known.append(np.bincount(text, held, len(w)))
                 base.append(np.bincount(text, np.where(held, logs[place], 0), len(w)))
-                ends = np.concatenate(([0], np.cumsum(np.bincount(text, ~held, len(w))))).astype(np.int32)
-                words = pa.StructArray.from_arrays(
-                    [pa.array(w.hashes[~held].view(np.int64)), pa.array((escape + spelt - behind)[~held])], ["name", "spelt"])
-                rest.append(pa.ListArray.from_arrays(pa.array(ends), words))
+                own = _runs(w)
+                at = (own % np.uint64(len(runs))).astype(np.int64)
+                there = runs[at] == own
+                begin = w.offsets[:-1] + np.arange(len(w))
+                score.append(np.add.reduceat(np.where(there, costs[at], 0), begin))
+                # Runs and words without a place, text by text.
+                of_run = np.repeat(np.arange(len(w)), np.diff(w.offsets) + 1)[~there]
+                of = np.concatenate((of_run, text[~held]))
+                order = np.argsort(of, kind="stable")
+                missing = pa.StructArray.from_arrays([
+                    pa.array((np.arange(len(of)) < len(of_run))[order]),
+                    pa.array(np.concatenate((own[~there], w.hashes[~held]))[order].view(np.int64))], ["is_run", "name"])
+                ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(w))))).astype(np.int32)
+                rest.append(pa.ListArray.from_arrays(pa.array(ends), missing))
             both = lambda parts, kind: pa.array(np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], both(size, np.int64), both(known, np.int64), both(base, np.float64),
@@ -170,12 +177,12 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     Learns from all documents outside the held-out fold. ``base_score`` is that of the word
     model, ``score`` that of the byte model, A-Z read as lower case. ``n_tokens`` counts words
     and the text's end, ``n_known`` those seen in training, ``train_tokens`` all in training.
-    Null and empty texts consist of their end alone. Without any training text every word is
-    equally unlikely.
+    Null and empty texts consist of their end alone. Without any training text every word and
+    every byte is equally unlikely.
     """
     rows = docs.select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "text")
     counted = stored(
-        rows.where("not held_out").select("text").mapInArrow(_counts, "is_run boolean, name long, n long")
+        rows.select("held_out", "text").mapInArrow(_counts, "is_run boolean, name long, n long")
         .groupBy("is_run", "name").agg(F.sum("n").alias("n")))
     words = counted.where("not is_run")
     total, distinct, texts = words.agg(
@@ -185,24 +192,21 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     order = np.argsort(names)
     names = names[order] if len(names) else np.zeros(1, np.uint64)
     logs = np.log10(held["n"].to_numpy().astype(np.float64) + 1)[order] if held.num_rows else np.zeros(1)
-    # A word is spelt out as often as new words turned up in training.
-    counts = 10**logs - 1
-    escape = max(distinct, 1) / (total + distinct + 1)
-    whole = np.log10(np.maximum(counts, 1e-300) / max(total, 1) * (1 - escape))
-    model = docs.sparkSession.sparkContext.broadcast(
-        (names, logs, whole, np.log10(escape), *_byte_model(counted)))
+    costs = stored(byte_shares(counted.where("is_run").select(F.col("name").alias("run"), "n")).select(
+        "run", "n", F.log10("share").alias("cost")))
+    model = docs.sparkSession.sparkContext.broadcast((names, logs, *_held_runs(costs)))
     scored = stored(rows.mapInArrow(
         _scores(model),
         "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
-        "rest array<struct<name:long,spelt:double>>",
+        "rest array<struct<is_run:boolean,name:long>>",
     ).withColumn("row", F.monotonically_increasing_id()))
-    # What predicting a word whole adds to spelling it: log10(1 + 10^lead), safe for any lead.
-    lead = F.log10(F.col("n") / max(total, 1) * float(1 - escape)) - F.col("spelt")
-    gain = F.greatest(lead, F.lit(0.0)) + F.log1p(F.pow(F.lit(10.0), -F.abs(lead))) / float(np.log(10))
+    values = words.select("is_run", "name", F.log10(F.col("n") + 1).alias("value")).unionByName(
+        costs.select(F.lit(True).alias("is_run"), F.col("run").alias("name"), F.col("cost").alias("value")))
+    of = lambda is_run: F.sum(F.when(F.col("is_run") == is_run, F.col("value")).otherwise(0.0))
     rare = (
-        scored.select("row", F.inline("rest")).join(words.select("name", "n"), "name")
+        scored.select("row", F.inline("rest")).join(values, ["is_run", "name"])
         .groupBy(F.col("row").alias("_row")).agg(
-            F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.sum(gain).alias("gain"))
+            F.count_if(~F.col("is_run")).alias("more"), of(False).alias("logs"), of(True).alias("cost"))
     )
     return scored.join(rare, F.col("row") == F.col("_row"), "left").select(
         "doc_id", "held_out", "n_tokens",
@@ -210,4 +214,4 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(texts + 1)) + F.coalesce("logs", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+        (F.col("score") + F.coalesce("cost", F.lit(0.0))).alias("score"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -117,3 +118,26 @@ def unigram_scores(docs, held_out):
     total, distinct = sum(counts.values()), len(counts)
     return {i: (len(w), sum(counts[x] > 0 for x in w), total,
                 sum(math.log10((counts[x] + 1) / (total + distinct + 1)) for x in w)) for i, w in tokens.items()}
+
+
+def context_scores(docs, held_out, depth):
+    """doc_id -> log10 probability under prediction by partial matching over bytes."""
+    texts = {i: b"\0" * depth + (t or "").translate(LOWER).encode() + b"\0" for i, t in docs}
+    followers = {}
+    for i, t in texts.items():
+        for at in range(depth, len(t)) if not held_out(i) else ():
+            for size in range(depth + 1):
+                followers.setdefault(t[at - size:at], Counter())[t[at]] += 1
+
+    @cache
+    def share(context, byte):
+        seen = followers.get(context, {})
+        lower = (lambda b: share(context[1:], b)) if context else (lambda b: 1 / 256)
+        if not seen:
+            return lower(byte)
+        everything = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / everything
+        return len(seen) / everything * lower(byte) / (1 - sum(lower(b) for b in seen))
+
+    return {i: sum(math.log10(share(t[at - depth:at], t[at])) for at in range(depth, len(t))) for i, t in texts.items()}
