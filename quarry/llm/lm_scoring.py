@@ -28,8 +28,8 @@ from quarry.llm.words import Words, word_slices
 
 #: Bytes in the longest context. With the byte behind it a run must fit into seven bytes.
 DEPTH = 5
-#: Places for runs whose shares every task holds (50 MB), a prime. Of the runs that fall on one place the most frequent has it.
-PLACES = 4_194_301
+#: Places for the runs whose shares every task holds (67 MB), a prime. The two most frequent of those that fall on a place have it.
+PLACES = 2_097_143
 #: Words whose counts every task holds (2 MB).
 HELD_WORDS = 1 << 17
 #: Runs and words a task gathers before it passes them on.
@@ -127,13 +127,15 @@ def byte_shares(runs: DataFrame) -> DataFrame:
 
 
 def _held_runs(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The run that has each place, and the logarithm of its share."""
-    rows = costs.groupBy((F.col("run") % PLACES).alias("place")).agg(
-        F.max(F.struct("n", "run", "cost")).alias("best")).select("best.run", "best.cost").toArrow()
-    found = rows["run"].to_numpy()
-    # No run is as large as this, so it marks places without one.
-    runs, cost = np.full(PLACES, np.iinfo(np.int64).max), np.zeros(PLACES)
-    runs[found % PLACES], cost[found % PLACES] = found, rows["cost"].to_numpy()
+    """The two runs that have each place, and the logarithms of their shares."""
+    place = F.col("run") % PLACES
+    rank = F.row_number().over(Window.partitionBy(place).orderBy(F.desc("n"), "run"))
+    rows = costs.withColumn("rank", rank).where("rank <= 2").select(
+        (place * 2 + F.col("rank") - 1).alias("at"), "run", "cost").toArrow()
+    at = rows["at"].to_numpy()
+    # No run is as large as this, so it marks free places.
+    runs, cost = np.full(2 * PLACES, np.iinfo(np.int64).max), np.zeros(2 * PLACES)
+    runs[at], cost[at] = rows["run"].to_numpy(), rows["cost"].to_numpy()
     return runs.view(np.uint64), cost
 
 
@@ -150,7 +152,8 @@ def _scores(model):
                 known.append(np.bincount(text, held, len(w)))
                 base.append(np.bincount(text, np.where(held, logs[place], 0), len(w)))
                 own = _runs(w)
-                at = (own % np.uint64(len(runs))).astype(np.int64)
+                at = (own % np.uint64(len(runs) // 2)).astype(np.int64) * 2
+                at += runs[at] != own
                 there = runs[at] == own
                 begin = w.offsets[:-1] + np.arange(len(w))
                 score.append(np.add.reduceat(np.where(there, costs[at], 0), begin))
