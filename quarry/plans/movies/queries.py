@@ -6,6 +6,8 @@ value and truncates counts and money to whole numbers; reports read the cleaned
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +125,7 @@ def fit_band(spark: SparkSession, base_dir: str, points: int = 100) -> DataFrame
 
 def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns (heat-map cells)."""
-    return correlation_cells(cleaned(spark, base_dir), NUMERIC)
+    return correlation_cells(cleaned(spark, base_dir))
 
 
 # ---------------------------------------------------------------- rankings
@@ -171,37 +173,60 @@ def score_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gross model
 
-# Held-out later years scored best with a linear model on these three: a linear year term
-# extrapolates past the training years, genre dummies overfit small genres, and tree
-# ensembles cannot predict grosses above those seen in training.
-MODEL_NUMERIC = ("budget", "score", "votes")
-MODEL_CATEGORICAL: tuple[str, ...] = ()
+#: Columns to learn from; which set is used is decided on the training years alone.
+MODEL_COLUMNS = (("budget",), ("budget", "score", "votes"), ("budget", "score", "votes", "runtime", "year", "genre"))
 LAST_TRAINING_YEAR = 2015
 
 
+def _gross_stages(columns: Sequence[str]) -> list:
+    from pyspark.ml.regression import LinearRegression
+
+    from quarry.operators.learning import feature_stages
+
+    texts = [c for c in columns if c in TEXT]
+    return feature_stages([c for c in columns if c not in texts], texts) + [
+        LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted_gross")
+    ]
+
+
+def best_columns(train: DataFrame, last_year: int, years: int = 5) -> Sequence[str]:
+    """The set of columns that predicts the last ``years`` training years best from the years before;
+    the smallest set where these have too few films to tell."""
+    from pyspark.ml import Pipeline
+
+    from quarry.operators.learning import r_squared
+
+    early, late = (train.where(c) for c in (F.col("year") <= last_year - years, F.col("year") > last_year - years))
+    if early.isEmpty():
+        return MODEL_COLUMNS[0]
+
+    def quality(columns: Sequence[str]) -> float:
+        r2 = Pipeline(stages=_gross_stages(columns)).fit(early).transform(late).agg(r_squared("gross", "predicted_gross")).first()[0]
+        return float("-inf") if r2 is None else r2
+
+    return max(MODEL_COLUMNS, key=quality)
+
+
 def gross_model(spark: SparkSession, base_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Learn gross from film facts on films up to ``last_training_year`` and predict the
-    later films (least squares on budget, score and votes).
+    later films by least squares.
 
     The fitted pipeline is kept under the job folder, and the test-row coefficient of
     determination is stored beside it, next to that of a straight line on budget alone.
     """
-    from pyspark.ml.regression import LinearRegression
-
-    from quarry.operators.learning import feature_stages, fit_and_keep, keep_metrics, r_squared
+    from quarry.operators.learning import fit_and_keep, in_memory, keep_metrics, r_squared
 
     home = job_dir(spark, "movies_gross_model", base_dir, str(last_training_year))
     df = cleaned(spark, base_dir).withColumn("label", F.col("gross").cast("double"))
-    train = df.where(F.col("year") <= last_training_year)
     test = df.where(F.col("year") > last_training_year)
-    stages = feature_stages([*MODEL_NUMERIC], [*MODEL_CATEGORICAL]) + [
-        LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted_gross")
-    ]
-    model = fit_and_keep(train, stages, f"{home}/model")
+    with in_memory(df.where(F.col("year") <= last_training_year)) as train:
+        columns = best_columns(train, last_training_year)
+        model = fit_and_keep(train, _gross_stages(columns), f"{home}/model")
+        line = linear_fit(train, "budget", "gross").first()
     scored = model.transform(test).select("name", "year", "gross", F.col("predicted_gross").cast("double"))
-    line = linear_fit(train, "budget", "gross").first()
     baseline = F.lit(line["intercept"]) + F.lit(line["slope"]) * F.col("budget").cast("double")
     metrics = model.transform(test).withColumn("baseline", baseline).agg(
+        F.lit(",".join(columns)).alias("columns"),
         F.lit(line["n"]).cast("bigint").alias("training_films"),
         F.count(F.lit(1)).alias("test_films"),
         r_squared("gross", "predicted_gross").alias("model_r2"),

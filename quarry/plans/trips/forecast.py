@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.learning import feature_stages, fit_and_keep, keep_metrics
+from quarry.operators.learning import feature_stages, fit_and_keep, in_memory, keep_metrics
 from quarry.plans.trips.queries import merged
 from quarry.session import job_dir
 
@@ -59,7 +59,8 @@ def forecasts(rides: DataFrame, home: str, first: dt.date = FIRST, last: dt.date
         forecast = test.withColumn("prediction", F.coalesce("last_weeks", F.lit(0.0)))
     else:
         stages = feature_stages(_LAGS, ["weekday"]) + [LinearRegression(labelCol="rides", regParam=0.001)]
-        model = fit_and_keep(train, stages, f"{home}/model")
+        with in_memory(train) as rows:
+            model = fit_and_keep(rows, stages, f"{home}/model")
         scored = model.transform(test.na.fill(0.0, list(_LAGS)).withColumn("known", known))
         forecast = scored.withColumn("prediction", F.when(F.col("known"), F.col("prediction")).otherwise(F.col("last_weeks")))
     result = forecast.withColumn("predicted_rides", F.greatest("prediction", F.lit(0.0)))

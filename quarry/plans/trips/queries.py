@@ -507,7 +507,7 @@ def member_model(spark: SparkSession, base_dir: str, test_start: str = TEST_STAR
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    from quarry.operators.learning import balanced_accuracy, feature_stages, fit_and_keep, keep_metrics
+    from quarry.operators.learning import balanced_accuracy, feature_stages, fit_and_keep, in_memory, keep_metrics
 
     home = job_dir(spark, "trips_member_model", base_dir, test_start)
     df = featured(spark, base_dir).withColumns({
@@ -519,14 +519,17 @@ def member_model(spark: SparkSession, base_dir: str, test_start: str = TEST_STAR
         "label", (F.col("usertype") == F.lit("Member")).cast("double")
     )
     test = df.where(F.col("start_time") >= cutoff)
-    counts = train.groupBy("label").count().collect()
-    total = sum(r["count"] for r in counts)
-    weights = {r["label"]: total / (2.0 * r["count"]) for r in counts}
-    weight = F.when(F.col("label") == 1.0, F.lit(weights.get(1.0, 1.0))).otherwise(F.lit(weights.get(0.0, 1.0)))
     stages = feature_stages(MODEL_NUMERIC, MODEL_CATEGORICAL) + [
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001)
     ]
-    model = fit_and_keep(train.withColumn("weight", weight), stages, f"{home}/model")
+    inputs = ["label", *MODEL_NUMERIC, *MODEL_CATEGORICAL]
+    with in_memory(train.select(*inputs)) as rows:
+        counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+        total = sum(counts.values())
+        weight = F.lit(1.0)
+        for label, n in counts.items():
+            weight = F.when(F.col("label") == label, total / (2.0 * n)).otherwise(weight)
+        model = fit_and_keep(rows.withColumn("weight", weight), stages, f"{home}/model")
     scored = model.transform(test).select(
         "trip_id", "usertype",
         F.when(F.col("prediction") == 1.0, F.lit("Member")).otherwise(F.lit("Casual")).alias("predicted_usertype"),

@@ -49,6 +49,13 @@ def test_constant_column_gives_null_correlation_and_fit(spark):
     assert fit.n == 3 and fit.slope is None and fit.r2 is None and fit.x_mean == 5.0
 
 
+def test_correlations_take_every_column_of_numbers(spark):
+    df = spark.createDataFrame([(1, "x", 2.0, True), (2, "y", 1.0, False)], "a int, b string, c double, d boolean")
+    assert {(x.x, x.y): x.r for x in correlation_cells(df).collect()} == {
+        ("a", "a"): 1.0, ("a", "c"): -1.0, ("c", "a"): -1.0, ("c", "c"): 1.0}
+    assert correlation_cells(df.select("b")).count() == 0
+
+
 def test_scatter_bins_put_maximum_in_last_bin(spark):
     df = spark.createDataFrame([(0.0, 1.0), (10.0, 1.0), (5.0, 1.0)], "x double, y double")
     got = {(r.x_bin, r.y_bin): r.films for r in scatter_bins(df, "x", "y", 2).collect()}
