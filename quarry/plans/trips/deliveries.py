@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from quarry.functions import grouped_number
 from quarry.plans.trips.queries import LAYOUT_HEADERS, MERGED_TYPES, RIDE_COLUMNS
 from quarry.sources import read_snapshot, write_snapshot
-from quarry.sources.csv_files import DAMAGED, files_by_header, scan_csv
+from quarry.sources.csv_files import DAMAGED, FILE, files_by_header, scan_csv
 
 #: Written instead of a missing value.
 MISSING = "NA"
@@ -42,7 +42,7 @@ def typed_rides(text: DataFrame, layout: dict[str, str]) -> DataFrame:
     typed = {c: v.try_cast(MERGED_TYPES[c]) for c, v in given.items()}
     typed |= {"tripduration": grouped_number(given["tripduration"]), "birthyear": given["birthyear"].try_cast("double")}
     # Each step reads columns of the one before, so a value is cast once however often it is used.
-    rows = text.select(F.struct(*layout.values()).alias("text"), DAMAGED, F.col("_metadata.file_path").alias("file")).withColumns(typed)
+    rows = text.select(F.struct(*layout.values()).alias("text"), DAMAGED, F.col(FILE).alias("file")).withColumns(typed)
     unfit = [F.when(given[c].isNotNull() & F.col(c).isNull(), F.lit(h)) for c, h in layout.items() if c != "tripduration"]
     rows = rows.withColumn("unfit", F.concat_ws(", ", *unfit)).withColumn("reason", F.when(
         F.col(DAMAGED).isNotNull(), F.lit("wrong number of fields")).when(F.col("unfit") != "", F.concat(F.lit("value does not fit: "), "unfit")))
@@ -56,17 +56,18 @@ def load_ride_files(spark: SparkSession, paths: str | list[str], home: str) -> D
 
     Returns the rides, one for each delivered row that fits. The other rows are kept as delivered,
     see ``refused_rows``; a file with another header is refused whole and stands there once.
-    Quoted fields may hold line breaks, so each file is read by one task. They come back as they
-    are, but for a file whose own lines end in ``\\r\\n``: there the reader turns both into ``\\n``.
+    Large files are split across tasks. Quoted fields may hold line breaks; a file that has some is
+    read by one task. They come back as they are, but for a file whose own lines end in
+    ``\\r\\n``: there the reader turns both into ``\\n``.
     """
     parts, refused = [], []
-    for header, files in files_by_header(spark, paths).items():
+    for (header, end), files in files_by_header(spark, paths).items():
         layout = layout_of(header)
         if layout is None:
             refused += [(file, "unknown header", ",".join(header)) for file in files]
             continue
         text = T.StructType([T.StructField(name, T.StringType()) for name in (*header, DAMAGED)])
-        parts.append(typed_rides(scan_csv(spark, files, text, multi_line=True), layout))
+        parts.append(typed_rides(scan_csv(spark, files, text, multi_line=True, end=end), layout))
     whole = spark.createDataFrame(refused, "file string, reason string, record string").withColumn("fits", F.lit(0))
     rows = whole.select(*[F.lit(None).cast(t).alias(c) for c, t in MERGED_TYPES.items()], *whole.columns)
     for part in parts:

@@ -74,3 +74,27 @@ def test_read_csv_binds_by_name(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, paths, schema).collect())) == [(1, "x"), (2, "y")]
     with pytest.raises(ValueError, match="no column c"):
         read_csv(spark, paths, _struct(("c", _S)))
+
+
+# Made-up lines: breaks inside fields, doubled quotes at their edges, stray quotes, white space alone.
+BROKEN = ['1,"x\ny"', '1,"x""\ny"', '1,"""\n"', '"1\n",x', '1,5" pipe\n2,"x\n5"" pipe"', "1,x\n  \n2,y"]
+UNBROKEN = ['1,"x,""y"""', '1,""', '1,""""', '"1",5" pipe', '"""a"",","b"', '1,x"\n2,y"', "1,x\ry", "1,x\n\n2,y"]
+
+
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    schema = _struct(("a", _S), ("b", _S))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for k, text in enumerate(BROKEN + UNBROKEN):
+            path = str(tmp_path / f"a b%20{k}.csv")
+            with open(path, "w", newline="") as f:
+                f.write("a,b\n" + (text + "\n") * 300)
+            loaded = read_csv(spark, path, schema, multi_line=True)
+            whole = spark.read.csv(path, schema, header=True, escape='"', multiLine=True)
+            assert loaded.groupBy("a", "b").count().exceptAll(whole.groupBy("a", "b").count()).count() == 0, text
+            assert loaded.count() == whole.count(), text
+            assert (loaded.rdd.getNumPartitions() == 1) == (text in BROKEN), text
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
