@@ -2,9 +2,10 @@
 
 Texts are cut into chunks of several words where a rolling hash of the last two words says so, so
 texts that share a passage share its chunks wherever it stands. Each chunk is encoded and decoded
-once per Python worker while it is remembered. The joints between chunks are then repaired: where
+once per Python worker while it is remembered. The joints between chunks are repaired: where
 encoding both sides together differs from encoding them apart, they become one chunk, and so on
-until both ways agree.
+until both ways agree. A new chunk is put together in the same way from its words, which recur far
+more often than chunks, so that the tokenizer itself sees few texts twice.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from quarry.llm.words import SPACES, Words, window_hashes, word_slices
 
 #: Chunks that a Python worker remembers before it starts afresh, about 100 MB.
 REMEMBERED = 150_000
+#: Words, or runs of words that cannot be encoded apart, that a Python worker remembers, about 200 MB.
+REMEMBERED_WORDS = 600_000
 #: Words of a chunk on average.
 CHUNK = 16
 
@@ -38,7 +41,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.joints: dict[bytes, bool] = {}
+        self.joints: dict[int, bool] = {}
+        #: Tokens as decimal text, decoded text and number of tokens.
+        self.words: dict[bytes, tuple[bytes, str, int]] = {}
         one, two = self.encode("a"), self.encode("b")
         self.glue = " " if self.decode(one + two) == self.decode(one) + " " + self.decode(two) else ""
         #: Whether white space around a text leaves no token.
@@ -57,30 +62,38 @@ class ChunkEncoder:
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def codes_of(self, chunks: list[bytes]) -> list[int]:
-        """Where the tokens and text of each chunk are kept; new chunks are encoded first."""
+    def learn(self, words: list[bytes]) -> None:
+        """Encode and decode the words that are not remembered."""
+        new = [x for x in dict.fromkeys(words) if x not in self.words]
+        if new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
+            back = self.tokenizer.decode_batch(found, skip_special_tokens=False)
+            self.words.update((x, (" ".join(map(str, ids)).encode(), text, len(ids))) for x, ids, text in zip(new, found, back))
+
+    def codes_of(self, chunks: list[bytes], words: list[bytes], cuts: list[int]) -> list[int]:
+        """Where the tokens and text of each chunk are kept; new chunks are put together first.
+
+        Chunk ``i`` consists of ``words[cuts[i]:cuts[i + 1]]``.
+        """
         if len(self.codes) > REMEMBERED:
             self.forget()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.codes]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)]
-            self.codes.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
-            self.ids += [" ".join(map(str, ids)).encode() for ids in found]
-            self.texts += self.tokenizer.decode_batch(found, skip_special_tokens=False)
-            self.sizes += map(len, found)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
+        new = {c: i for i, c in enumerate(chunks) if c not in self.codes}
+        self.learn([x for i in new.values() for x in words[cuts[i]:cuts[i + 1]]])
+        for chunk, i in new.items():
+            parts = [p for p in map(self.words.__getitem__, words[cuts[i]:cuts[i + 1]]) if p[2]]
+            self.codes[chunk] = len(self.ids)
+            self.ids.append(b" ".join([p[0] for p in parts]))
+            self.texts.append(self.glue.join([p[1] for p in parts]))
+            self.sizes.append(sum([p[2] for p in parts]))
         return [self.codes[c] for c in chunks]
 
     def joins(self, left: bytes, gap: bytes, right: bytes) -> bool:
-        """Whether two neighbours give the same tokens and text together as apart.
-
-        What matters is the bytes around the white space, so each such kind is tried out once.
-        """
-        kind = left[-1:] + gap[:1] + right[:1]
-        if kind not in self.joints:
-            a, b, both = (self.encode(x.decode()) for x in (left, right, left + gap + right))
-            self.joints[kind] = both == a + b and (
-                not a or not b or self.decode(both) == self.decode(a) + self.glue + self.decode(b))
-        return self.joints[kind]
+        """Whether two neighbours give the same tokens and text together as apart."""
+        a, b, both = (self.encode(x.decode()) for x in (left, right, left + gap + right))
+        return both == a + b and (
+            not a or not b or self.decode(both) == self.decode(a) + self.glue + self.decode(b))
 
 
 def encoder(model: str) -> ChunkEncoder:
@@ -91,15 +104,28 @@ def encoder(model: str) -> ChunkEncoder:
     return _encoders[name]
 
 
-def _chunk_ends(own: ChunkEncoder, w: Words, text: np.ndarray, data: bytes) -> np.ndarray:
-    """The last word of every chunk of a slice; joints that change tokens are no end."""
-    final = np.append(text[1:] != text[:-1], True)
-    chosen = np.append(False, window_hashes(w.hashes, 2) % np.uint64(CHUNK) == 0)[:len(text)]
-    inner = np.flatnonzero(chosen & ~final)
-    word = lambda i: data[w.starts[i]:w.ends[i]]
-    for i in inner.tolist():
-        final[i] = own.joins(word(i), data[w.ends[i]:w.starts[i + 1]], word(i + 1))
-    return np.flatnonzero(final)
+def _apart(own: ChunkEncoder, w: Words, text: np.ndarray, data: bytes) -> np.ndarray:
+    """For every word of a slice but the last, whether it can be encoded apart from the next one.
+
+    What matters is the bytes around the white space, so each such kind is tried out once.
+    """
+    apart = text[1:] != text[:-1]
+    inner = np.flatnonzero(~apart)
+    ends, starts = w.ends[inner], w.starts[inner + 1]
+    kinds = (w.data[ends - 1].astype(np.int64) << 16) | (w.data[ends].astype(np.int64) << 8) | w.data[starts]
+    found, where, kind = np.unique(kinds, return_index=True, return_inverse=True)
+    for k, i in zip(found.tolist(), inner[where].tolist()):
+        if k not in own.joints:
+            own.joints[k] = own.joins(data[w.starts[i]:w.ends[i]], data[w.ends[i]:w.starts[i + 1]], data[w.starts[i + 1]:w.ends[i + 1]])
+    apart[inner] = np.array([own.joints[k] for k in found.tolist()], bool)[kind]
+    return apart
+
+
+def _runs(w: Words, ends: np.ndarray, data: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The bytes of consecutive runs of words and each run's last word; ``ends`` marks where runs end."""
+    last = np.flatnonzero(np.append(ends, True)[:len(w.starts)])
+    first = np.append(0, last + 1)[:len(last)]
+    return [data[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last].tolist())], last
 
 
 def encoded_texts(own: ChunkEncoder, texts: pa.Array) -> Iterator[tuple[int, bytes, str]]:
@@ -107,12 +133,11 @@ def encoded_texts(own: ChunkEncoder, texts: pa.Array) -> Iterator[tuple[int, byt
     for w in word_slices(texts):
         text = np.repeat(np.arange(len(w)), np.diff(w.rows))
         data = w.data.tobytes()
-        if len(text):
-            last = _chunk_ends(own, w, text, data)
-            first = np.append(0, last[:-1] + 1)
-        else:
-            last = first = np.zeros(0, np.int64)
-        codes = own.codes_of([data[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last].tolist())])
+        apart = _apart(own, w, text, data)
+        chosen = (text[1:] != text[:-1]) | (window_hashes(w.hashes, 2) % np.uint64(CHUNK) == 0)
+        words, stop = _runs(w, apart, data)
+        chunks, last = _runs(w, apart & chosen, data)
+        codes = own.codes_of(chunks, words, np.append(0, np.searchsorted(stop, last) + 1).tolist())
         cuts = np.searchsorted(text[last], np.arange(len(w) + 1)).tolist()
         for i in range(len(w)):
             a, b = w.offsets[i], w.offsets[i + 1]
