@@ -21,10 +21,14 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from quarry.llm.words import SPACES, Words, window_hashes, word_slices
 
-#: Chunks that a Python worker remembers before it starts afresh, about 100 MB.
-REMEMBERED = 150_000
-#: Words, or runs of words that cannot be encoded apart, that a Python worker remembers, about 200 MB.
-REMEMBERED_WORDS = 600_000
+#: Chunks that a Python worker remembers before it starts afresh. Workers outlive their tasks and
+#: hold on to what they remember, so this memory is missing in whatever runs next.
+REMEMBERED = 30_000
+#: Words, or runs of words that cannot be encoded apart, that a Python worker remembers from recent
+#: texts. As many from the texts before stay at hand, and those that recur are taken over.
+REMEMBERED_WORDS = 250_000
+#: Tokens after which rows are handed back to Spark.
+BATCH_TOKENS = 1 << 19
 #: Words of a chunk on average.
 CHUNK = 16
 
@@ -44,6 +48,7 @@ class ChunkEncoder:
         self.joints: dict[int, bool] = {}
         #: Tokens as decimal text, decoded text and number of tokens.
         self.words: dict[bytes, tuple[bytes, str, int]] = {}
+        self.older_words: dict[bytes, tuple[bytes, str, int]] = {}
         one, two = self.encode("a"), self.encode("b")
         self.glue = " " if self.decode(one + two) == self.decode(one) + " " + self.decode(two) else ""
         #: Whether white space around a text leaves no token.
@@ -65,6 +70,8 @@ class ChunkEncoder:
     def learn(self, words: list[bytes]) -> None:
         """Encode and decode the words that are not remembered."""
         new = [x for x in dict.fromkeys(words) if x not in self.words]
+        self.words.update((x, self.older_words[x]) for x in new if x in self.older_words)
+        new = [x for x in new if x not in self.older_words]
         if new:
             found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
             back = self.tokenizer.decode_batch(found, skip_special_tokens=False)
@@ -78,7 +85,7 @@ class ChunkEncoder:
         if len(self.codes) > REMEMBERED:
             self.forget()
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
+            self.older_words, self.words = self.words, {}
         new = {c: i for i, c in enumerate(chunks) if c not in self.codes}
         self.learn([x for i in new.values() for x in words[cuts[i]:cuts[i + 1]]])
         for chunk, i in new.items():
@@ -169,13 +176,15 @@ def _tokens(model: str, names: list[str]):
         own = encoder(model)
         for batch in batches:
             ids, back, ends = [], [], [0]
-            for size, written, text in encoded_texts(own, batch["text"]):
+            for done, (size, written, text) in enumerate(encoded_texts(own, batch["text"]), 1):
                 ids.append(np.array(written.split(), np.int32))
                 back.append(text)
                 ends.append(ends[-1] + size)
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], tokens, pa.array(back, pa.string())], [*names, "token_ids", "decoded"])
+                if ends[-1] >= BATCH_TOKENS or done == batch.num_rows:
+                    rows = batch.slice(done - len(back), len(back))
+                    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*[rows[c] for c in names], tokens, pa.array(back, pa.string())], [*names, "token_ids", "decoded"])
+                    ids, back, ends = [], [], [0]
     return run
 
 
